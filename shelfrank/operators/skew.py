@@ -130,3 +130,47 @@ def number_within_groups(
         .withColumn(out_col, (F.row_number().over(window) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
         .drop("_piece", "_offset")
     )
+
+
+# Largest small side, in rows, that is broadcast; beyond it joins shuffle both sides.
+BROADCAST_MAX_ROWS = 5_000_000
+
+
+def join_bounded(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with ``small`` broadcast when its row count (checked here) is at most ``max_rows``,
+    else a shuffle join."""
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), list(keys), how)
+    return big.join(small, list(keys), how)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salts: int = DEFAULT_SALTS,
+    max_hot: int = DEFAULT_MAX_HOT,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+) -> DataFrame:
+    """Inner or left-semi join of ``big`` with ``small`` (unique on ``keys``) where keys that
+    hold a large share of ``big`` are salted on ``big`` and replicated on ``small``."""
+    keys = list(keys)
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = hot_keys(counts, keys, "_rows", max_hot=max_hot, min_rows=min_hot_rows)
+    flag = hot.withColumn("_hot", F.lit(True))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    left = (
+        big.join(F.broadcast(flag), keys, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    right = (
+        small.join(F.broadcast(flag), keys, "left")
+        .withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hot")
+    )
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
