@@ -200,6 +200,16 @@ def known_test_rows(spark: SparkSession, data_dir: str, pct: int = 100) -> DataF
     return known_in_training(test, split_of(spark, data_dir, "train", pct)).select(*INTERACTION_COLUMNS)
 
 
+def approx_training_shape(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct readers and books of the training split estimated by HyperLogLog++
+    (relative standard deviation ``rsd``), without a shuffle of distinct values."""
+    train = split_of(spark, data_dir, "train")
+    return train.agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users"),
+        F.approx_count_distinct("book_id", rsd).cast("double").alias("n_books"),
+    )
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = all_sizes(spark, data_dir)
     return rows.groupBy("pct", "split").agg(
@@ -245,26 +255,114 @@ SELECT user_id, book_id, is_read, rating, is_reviewed FROM rated
 WHERE user_id IN (SELECT user_id FROM active)
 """
 
-FOLD_ROWS_SQL = f"""
-WITH cleaned AS ({CLEANED_ROWS_SQL})
+
+
+def _fold_rows_sql(cleaned_sql: str) -> str:
+    return f"""
 SELECT *, CASE WHEN b < 6000 THEN 'train' WHEN b < 8000 THEN 'val' ELSE 'test' END AS fold
-FROM (SELECT *, {SPLIT_BUCKET_SQL} AS b FROM cleaned)
+FROM (SELECT *, {SPLIT_BUCKET_SQL} AS b FROM ({cleaned_sql}))
 """
 
-HELD_OUT_ROW_NUMBERS_SQL = f"""
+
+def _numbered_sql(cleaned_sql: str) -> str:
+    return f"""
 SELECT user_id, book_id, is_read, rating, is_reviewed, fold,
        CAST(row_number() OVER (PARTITION BY fold, user_id ORDER BY book_id NULLS FIRST,
             is_read NULLS FIRST, rating NULLS FIRST, is_reviewed NULLS FIRST) AS INTEGER) AS row_number
-FROM ({FOLD_ROWS_SQL}) WHERE fold <> 'train'
+FROM ({_fold_rows_sql(cleaned_sql)}) WHERE fold <> 'train'
 """
 
-HOLDOUT_ROWS_SQL = f"""
+
+def _holdout_sql(cleaned_sql: str) -> str:
+    return f"""
 SELECT user_id, book_id, is_read, rating, is_reviewed, fold,
        CASE WHEN row_number % 2 = 1 THEN fold ELSE 'train' END AS split
-FROM ({HELD_OUT_ROW_NUMBERS_SQL})
+FROM ({_numbered_sql(cleaned_sql)})
 UNION ALL
 SELECT user_id, book_id, is_read, rating, is_reviewed, fold, 'train' AS split
-FROM ({FOLD_ROWS_SQL}) WHERE fold = 'train'
+FROM ({_fold_rows_sql(cleaned_sql)}) WHERE fold = 'train'
 """
 
-PREPARED_SPLITS_SQL = f"SELECT user_id, book_id, is_read, rating, is_reviewed, split FROM ({HOLDOUT_ROWS_SQL})"
+
+def _sample_sql(pct: int) -> str:
+    return f"SELECT * FROM ({CLEANED_ROWS_SQL}) WHERE {SAMPLE_BUCKET_SQL} < {pct * 100}"
+
+
+def size_splits_sql(pct: int) -> str:
+    """SQL of the written splits of one size: (user_id, ..., is_reviewed, split)."""
+    source = CLEANED_ROWS_SQL if pct == 100 else _sample_sql(pct)
+    return f"SELECT user_id, book_id, is_read, rating, is_reviewed, split FROM ({_holdout_sql(source)})"
+
+
+RATED_ROWS_SQL = "SELECT user_id, book_id, is_read, rating, is_reviewed FROM interactions WHERE rating <> 0"
+ACTIVE_READERS_SQL = """
+SELECT user_id, count(book_id) AS n_items FROM interactions
+WHERE rating <> 0 AND user_id IS NOT NULL GROUP BY user_id HAVING count(book_id) > 10
+"""
+FOLD_ROWS_SQL = f"SELECT user_id, book_id, is_read, rating, is_reviewed, fold FROM ({_fold_rows_sql(CLEANED_ROWS_SQL)})"
+HELD_OUT_ROW_NUMBERS_SQL = _numbered_sql(CLEANED_ROWS_SQL)
+PARITY_PARTS_SQL = f"""
+SELECT user_id, book_id, is_read, rating, is_reviewed, fold,
+       CASE WHEN row_number % 2 = 0 THEN 'train' ELSE 'held' END AS part
+FROM ({HELD_OUT_ROW_NUMBERS_SQL})
+"""
+HOLDOUT_ROWS_SQL = _holdout_sql(CLEANED_ROWS_SQL)
+PREPARED_SPLITS_SQL = size_splits_sql(100)
+FINAL_TRAINING_ROWS_SQL = f"""
+SELECT user_id, book_id, is_read, rating, is_reviewed FROM ({PREPARED_SPLITS_SQL}) WHERE split = 'train'
+"""
+PREPARED_SAMPLE_SIZES_SQL = " UNION ALL ".join(
+    f"SELECT {pct} AS pct, * FROM ({size_splits_sql(pct)})" for pct in splitting.SIZES
+)
+SAMPLED_ROWS_SQL = _sample_sql(25)
+READ_SPLIT_SQL = f"""
+SELECT user_id, book_id, is_read, rating, is_reviewed FROM ({size_splits_sql(25)}) WHERE split = 'test'
+"""
+SIZE_VARIANT_SQL = f"""
+SELECT split, user_id, book_id, is_read, rating, is_reviewed FROM ({size_splits_sql(25)})
+WHERE split IN ('train', 'test')
+"""
+_SPLITS = f"splits AS ({PREPARED_SPLITS_SQL})"
+RATING_TRIPLES_SQL = f"WITH {_SPLITS} SELECT user_id, book_id, rating FROM splits WHERE split = 'train'"
+SPLIT_READERS_SQL = f"WITH {_SPLITS} SELECT DISTINCT user_id FROM splits WHERE split = 'test'"
+TRUTH_LISTS_SQL = f"""
+WITH {_SPLITS}
+SELECT user_id, coalesce(list(book_id ORDER BY book_id) FILTER (WHERE book_id IS NOT NULL), []) AS books,
+       CAST(count(book_id) AS INTEGER) AS n
+FROM splits WHERE split = 'test' GROUP BY user_id
+"""
+TRAINING_SHAPE_SQL = f"""
+WITH {_SPLITS}
+SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT book_id) AS n_books FROM splits WHERE split = 'train'
+"""
+KNOWN_TEST_ROWS_SQL = f"""
+WITH {_SPLITS}
+SELECT user_id, book_id, is_read, rating, is_reviewed FROM splits t
+WHERE split = 'test'
+  AND user_id IN (SELECT user_id FROM splits WHERE split = 'train' AND user_id IS NOT NULL)
+  AND book_id IN (SELECT book_id FROM splits WHERE split = 'train' AND book_id IS NOT NULL)
+"""
+HOLDOUT_COUNTS_SQL = f"""
+SELECT fold, user_id, count(*) AS fold_rows, count(*) FILTER (WHERE split = fold) AS held_out,
+       count(*) FILTER (WHERE split = 'train') AS moved
+FROM ({HOLDOUT_ROWS_SQL}) WHERE fold <> 'train' GROUP BY fold, user_id
+"""
+SPLIT_SUMMARY_SQL = f"""
+SELECT pct, split, count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT book_id) AS books,
+       avg(CAST(rating AS DOUBLE)) AS mean_rating
+FROM ({PREPARED_SAMPLE_SIZES_SQL}) GROUP BY pct, split
+"""
+COLD_START_COUNTS_SQL = f"""
+WITH s AS ({PREPARED_SAMPLE_SIZES_SQL}),
+tu AS (SELECT DISTINCT pct, user_id FROM s WHERE split = 'train' AND user_id IS NOT NULL),
+tb AS (SELECT DISTINCT pct, book_id FROM s WHERE split = 'train' AND book_id IS NOT NULL),
+h AS (
+  SELECT s.pct, s.split, tu.user_id IS NULL AS uu, tb.book_id IS NULL AS ub FROM s
+  LEFT JOIN tu ON s.pct = tu.pct AND s.user_id = tu.user_id
+  LEFT JOIN tb ON s.pct = tb.pct AND s.book_id = tb.book_id
+  WHERE s.split <> 'train'
+)
+SELECT CAST(pct AS INTEGER) AS pct, split, count(*) AS rows, count(*) FILTER (WHERE uu) AS unknown_user,
+       count(*) FILTER (WHERE ub) AS unknown_book, count(*) FILTER (WHERE NOT uu AND NOT ub) AS kept
+FROM h GROUP BY pct, split
+"""

@@ -70,8 +70,10 @@ def load(spark: SparkSession, path: str) -> FactorModel:
         raise FileNotFoundError(f"no model saved at {path}")
     base = store.version_path(path, version)
     meta = json.loads(spark.read.parquet(f"{base}/meta").first()["meta"])
-    rows = spark.read.parquet(f"{base}/factors").select("side", "id", "features")
-    return from_factor_rows(rows, meta["rank"], meta["params"])
+    # Each side is its own scan of its partition folder.
+    users = spark.read.parquet(f"{base}/factors/side=user").select("id", "features")
+    books = spark.read.parquet(f"{base}/factors/side=book").select("id", "features")
+    return FactorModel(users, books, meta["rank"], meta["params"])
 
 
 def load_trials(spark: SparkSession, path: str) -> DataFrame:
