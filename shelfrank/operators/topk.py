@@ -195,10 +195,11 @@ def score_against_catalogue(
     n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(parallel, n_users // MIN_USERS_PER_BLOCK))
     n_item_blocks = max(1, math.ceil(n_items / max_items_per_block))
     keys = ["_ub", "_ib"]
-    left = users.withColumn("_ub", F.pmod(F.xxhash64("id"), F.lit(n_user_blocks))).withColumn(
+    # Keys have the same type on both sides, so both hash to the same partitions.
+    left = users.withColumn("_ub", F.pmod(F.xxhash64("id"), F.lit(n_user_blocks)).cast("int")).withColumn(
         "_ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))
     )
-    right = items.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(n_item_blocks))).withColumn(
+    right = items.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(n_item_blocks)).cast("int")).withColumn(
         "_ub", F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1)))
     )
     left_cols = [c for c in left.columns if c not in keys]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.ranking import average_precision, dot, ndcg_at, precision_at
 from shelfrank.operators import topk
+from shelfrank.operators.approx import approx_top_k
 from shelfrank.operators.skew import join_bounded, salted_join
 from shelfrank.plans import prepare as P
 from shelfrank.sources import models, store
@@ -78,6 +79,12 @@ def recommend_every_reader(spark: SparkSession, data_dir: str, k: int = 500) ->
     return topk.top_k(model.users, model.books, k)
 
 
+def approx_recommend_every_reader(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Approximate top ``k`` for every reader of the model (clustered candidates, exact re-rank)."""
+    model = given_model(spark, data_dir)
+    return approx_top_k(model.users, model.books, k)
+
+
 def as_lists(recs: DataFrame, name: str = "books") -> DataFrame:
     """(user_id, books) with the recommended book ids in position order."""
     ordered = F.array_sort(F.collect_list(F.struct("position", "book_id")))
