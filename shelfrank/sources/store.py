@@ -9,7 +9,7 @@ each other.
 Layout under a dataset root::
 
     <root>/v=<version>/...            data of one version
-    <root>/_commits/version=<version> one-row marker written after the data
+    <root>/_commits/version=<version> empty marker file created after the data
 
 The shared folder is the one the cluster names in ``spark.checkpoint.dir``. Only a local
 session without that setting gets a private temporary folder.
@@ -22,9 +22,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -73,13 +71,23 @@ def new_version() -> str:
     return f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    try:
-        marks = spark.read.parquet(f"{root}/_commits")
-    except AnalysisException:
+    """Versions whose commit marker was completely written (its ``_SUCCESS`` file exists).
+
+    A listing of the marker folder through the Hadoop file system; no Spark job runs.
+    Markers are created under a temporary name and renamed, so a listed marker is complete.
+    """
+    fs, marks = _file_system(spark, f"{root}/_commits")
+    if not fs.exists(marks):
         return []
-    # Marker folders are few (one per committed run); only their names reach the driver.
-    return sorted(r["version_text"] for r in marks.select("version_text").distinct().collect())
+    names = [st.getPath().getName() for st in fs.listStatus(marks) if st.isFile()]
+    return sorted(n[len("version="):] for n in names if n.startswith("version="))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -88,8 +96,14 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 
 def commit(spark: SparkSession, root: str, version: str) -> None:
-    marker = spark.createDataFrame([(version, time.time())], "version_text STRING, committed_at DOUBLE")
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/version={version}")
+    """Publish ``version``: an empty marker file, written under a temporary name and renamed."""
+    fs, final = _file_system(spark, f"{root}/_commits/version={version}")
+    if fs.exists(final):
+        raise FileExistsError(f"version {version} of {root} is already committed")
+    _, staged = _file_system(spark, f"{root}/_commits/.pending-{version}")
+    fs.create(staged, False).close()
+    if not fs.rename(staged, final):
+        raise OSError(f"could not commit version {version} of {root}")
 
 
 def version_path(root: str, version: str) -> str:
