@@ -14,26 +14,23 @@ FEED_FIELDS = ["user_id", "book_id", "is_read", "rating", "is_reviewed"]
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
-def _field(fields: Column, i: int) -> Column:
-    return F.when(F.size(fields) > i, F.element_at(fields, i + 1))
+def strict_int(text: Column) -> Column:
+    """INT when ``text`` is an optional sign and ASCII digits within 32-bit range, else NULL."""
+    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
-def strict_int(text: Column) -> Column:
-    digits = F.regexp_extract(text, r"^[+-]?0*([0-9]*)$", 1)
-    # At most 10 significant digits fit a long exactly; range-check before narrowing to INT.
-    wide = F.when(text.rlike(INTEGER_TEXT) & (F.length(digits) <= 10), text.cast("long"))
-    return F.when(wide.between(-2147483648, 2147483647), wide.cast("int"))
+def split_fields(line: Column) -> Column:
+    return F.split(line, ",", -1)
 
 
-def typed_fields(line: Column) -> list[Column]:
-    """The five typed fields of a line; missing fields are NULL, extra fields are ignored."""
-    fields = F.split(line, ",", -1)
-    return [strict_int(_field(fields, i)).alias(name) for i, name in enumerate(FEED_FIELDS)]
+def typed_fields(fields: Column) -> list[Column]:
+    """The five typed fields of a split line; missing fields are NULL, extra fields are ignored."""
+    return [strict_int(F.try_element_at(fields, F.lit(i + 1))).alias(name) for i, name in enumerate(FEED_FIELDS)]
 
 
-def line_is_valid(line: Column) -> Column:
+def line_is_valid(fields: Column) -> Column:
     """Exactly five fields that all convert (call after :func:`typed_fields` columns exist)."""
-    ok = F.size(F.split(line, ",", -1)) == 5
+    ok = F.size(fields) == 5
     for c in FEED_FIELDS:
         ok = ok & F.col(c).isNotNull()
     return ok

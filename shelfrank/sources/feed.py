@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.functions.parsing import FEED_FIELDS, line_is_valid, typed_fields
+from shelfrank.functions.parsing import FEED_FIELDS, line_is_valid, split_fields, typed_fields
 
 EXPORT_SCHEMA = "user_id INT, book_id INT, is_read INT, rating INT, is_reviewed INT"
 
@@ -33,13 +33,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line) → typed rows with ``valid``; headers (line 1) and empty
     lines yield nothing. Callers remove redelivered copies first."""
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    typed = body.select("file_name", "line_no", "line", *typed_fields(F.col("line")))
-    return typed.withColumn("valid", line_is_valid(F.col("line")))
+    split = body.select("file_name", "line_no", "line", split_fields(F.col("line")).alias("_fields"))
+    typed = split.select("file_name", "line_no", "line", "_fields", *typed_fields(F.col("_fields")))
+    return typed.withColumn("valid", line_is_valid(F.col("_fields"))).drop("_fields")
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no): a file delivered twice counts once."""
-    return feed.dropDuplicates(["file_name", "line_no"])
+    """One row per (file_name, line_no): a file delivered twice counts once. Copies are
+    identical rows, so a hash aggregation over whole rows removes them."""
+    return feed.select("file_name", "line_no", "line").distinct()
 
 
 TYPED_COLUMNS = ["file_name", "line_no", *FEED_FIELDS, "valid"]

@@ -42,10 +42,9 @@ def _batch_writer(out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marker = f"{out_root}/_batches/batch={batch_id:012d}"
-        done = spark.read.parquet(f"{out_root}/_batches").where(F.col("batch") == batch_id).count() > 0 if _exists(spark, out_root) else False
-        if done:
-            return
-        lines = batch.dropDuplicates(["file_name", "line_no"])
+        if _exists(spark, out_root) and spark.read.parquet(f"{out_root}/_batches").where(F.col("batch") == batch_id).count():
+            return  # committed before a restart; the retried batch changes nothing
+        lines = batch.distinct()
         lines = lines.join(committed_files(spark, out_root), "file_name", "left_anti")
         typed = parse_lines(lines).persist()
         attempt = f"{batch_id:012d}-{store.new_version()}"
