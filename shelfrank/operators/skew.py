@@ -33,27 +33,34 @@ def hot_keys(
     count_col: str,
     max_hot: int = DEFAULT_MAX_HOT,
     min_rows: int = DEFAULT_MIN_HOT_ROWS,
-) -> DataFrame:
-    """Keys of ``counts`` holding more than ``total / max_hot`` and more than ``min_rows`` rows.
+) -> DataFrame | None:
+    """Keys of ``counts`` holding more than ``total / max_hot`` and more than ``min_rows`` rows,
+    as a small local table, or None when there are none.
 
-    The total is a scalar subquery over the same counts, so the plan stays one job.
+    Fewer than ``max_hot`` keys can pass the threshold, so collecting them is bounded; the
+    total is a scalar subquery over the same counts.
     """
     total = counts.select(F.sum(count_col)).scalar()
     threshold = F.greatest(total / F.lit(max_hot), F.lit(min_rows))
-    return counts.where(F.col(count_col) > threshold).select(*keys)
+    rows = counts.where(F.col(count_col) > threshold).select(*keys).limit(max_hot).collect()
+    if not rows:
+        return None
+    return counts.sparkSession.createDataFrame(rows, counts.select(*keys).schema)
 
 
 def salted_semi_join(
     big: DataFrame,
     small: DataFrame,
     keys: Sequence[str],
-    hot: DataFrame,
+    hot: DataFrame | None,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """Rows of ``big`` whose ``keys`` occur in ``small`` (a left semi join) with hot keys
     salted: their rows go to ``salts`` tasks by a hash of the whole row, and only the
     hot keys of ``small`` are replicated ``salts`` times."""
     keys = list(keys)
+    if hot is None:
+        return big.join(small.select(*keys), keys, "left_semi")
     flag = hot.select(*keys).distinct().withColumn("_hot", F.lit(True))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     left = (
@@ -97,6 +104,9 @@ def number_within_groups(
     lead = order_cols[0]
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
     hot = hot_keys(sizes, group_cols, "_rows", max_hot=max_hot, min_rows=min_hot_rows)
+    if hot is None:
+        plain = Window.partitionBy(*group_cols).orderBy(*_ordered(order_cols))
+        return df.withColumn(out_col, F.row_number().over(plain).cast("int"))
     probs = [i / pieces for i in range(1, pieces)]
     # At most max_hot groups with pieces - 1 cut points each: a bounded broadcast.
     cuts = (
@@ -158,6 +168,8 @@ def salted_join(
     keys = list(keys)
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     hot = hot_keys(counts, keys, "_rows", max_hot=max_hot, min_rows=min_hot_rows)
+    if hot is None:
+        return big.join(small, keys, how)
     flag = hot.withColumn("_hot", F.lit(True))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     left = (
