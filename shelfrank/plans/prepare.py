@@ -8,6 +8,8 @@ cleaning and splitting plan runs once per input folder instead of once per consu
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,11 +142,18 @@ def prepared_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_sample_sizes(spark: SparkSession, data_dir: str, sizes=splitting.SIZES) -> DataFrame:
-    """Write every data size (each its own committed dataset) and return them with ``pct``."""
-    parts = []
-    for pct in sizes:
-        path = write_size(spark, data_dir, pct)
-        parts.append(spark.read.parquet(path).select(F.lit(pct).alias("pct"), *INTERACTION_COLUMNS, "split"))
+    """Write every data size (each its own committed dataset) and return them with ``pct``.
+
+    The sizes are independent jobs over the same cleaned table; they are submitted
+    together from driver threads so their stages share the cluster.
+    """
+    cleaned_table(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=len(sizes)) as pool:
+        paths = list(pool.map(lambda pct: write_size(spark, data_dir, pct), sizes))
+    parts = [
+        spark.read.parquet(path).select(F.lit(pct).alias("pct"), *INTERACTION_COLUMNS, "split")
+        for pct, path in zip(sizes, paths)
+    ]
     return splitting.merge_training(*parts)
 
 
