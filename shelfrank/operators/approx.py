@@ -21,23 +21,26 @@ from shelfrank.operators import topk
 from shelfrank.operators.skew import join_bounded
 
 
+MAX_CLUSTERS = 4096
+
+
 def approx_top_k(users: DataFrame, items: DataFrame, k: int = 10, candidates: int = 200, seed: int = 1) -> DataFrame:
     n_users = users.count()
-    clusters = max(1, min(n_users, int(math.sqrt(max(n_users, 1)))))
+    clusters = max(1, min(n_users, int(math.sqrt(max(n_users, 1))), MAX_CLUSTERS))
     norm = F.sqrt(F.aggregate(F.col("features"), F.lit(0.0).cast("double"), lambda a, x: a + x * x))
     unit = F.transform(F.col("features"), lambda x: F.when(norm > 0, x / norm).otherwise(x))
     data = users.select("id", "features", array_to_vector(unit).alias("v"))
     km = KMeans(k=clusters, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=20).fit(data)
     assigned = km.transform(data).select("id", "features", "cluster")
-    # sqrt(readers) centroids: a small driver-side model, as any fitted k-means.
+    # At most MAX_CLUSTERS centroids: a small driver-side model, as any fitted k-means.
     cents = users.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(km.clusterCenters())], "id BIGINT, features ARRAY<FLOAT>"
     )
     cand = topk.top_k(cents, items, candidates).select(F.col("user_id").alias("cluster"), "book_id")
     book_vecs = items.select(F.col("id").alias("book_id"), F.col("features").alias("_bf"))
     pairs = assigned.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"), F.col("cluster").cast("bigint"))
-    # clusters x candidates rows (about sqrt(readers) x candidates): broadcast, so a large
-    # cluster never lands in one task.
+    # At most MAX_CLUSTERS x candidates rows: broadcast, so a large cluster never lands in
+    # one task.
     scored = join_bounded(pairs.join(F.broadcast(cand), "cluster"), book_vecs, ["book_id"]).select(
         "user_id", "book_id", dot(F.col("_uf"), F.col("_bf")).alias("score")
     )

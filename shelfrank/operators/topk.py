@@ -153,22 +153,25 @@ def auc_block(sample: int | None = None, seed: int = 0) -> Callable[[pd.DataFram
         user_mat = _matrix(users["features"])
         truths = users["truth"].to_numpy()
         out_u, out_a = [], []
-        for i, uid in enumerate(user_ids):
-            pos = np.searchsorted(item_ids, np.unique(np.asarray(truths[i], dtype=np.int64)))
-            m = len(pos)
-            if m == 0 or m >= n:
-                continue
-            if sample is None or sample >= n - m:
-                row = item_mat @ user_mat[i]
+        for lo, hi in _chunks(len(user_ids), n if sample is None else 1):
+            scores = user_mat[lo:hi] @ item_mat.T if sample is None else None
+            for r in range(hi - lo):
+                i = lo + r
+                uid = user_ids[i]
+                pos = np.searchsorted(item_ids, np.unique(np.asarray(truths[i], dtype=np.int64)))
+                m = len(pos)
+                if m == 0 or m >= n:
+                    continue
+                if sample is None or sample >= n - m:
+                    row = scores[r] if scores is not None else item_mat @ user_mat[i]
+                    out_u.append(uid)
+                    out_a.append(_auc_of(row, pos))
+                    continue
+                rng = np.random.default_rng([seed, int(uid) & 0xFFFFFFFF, int(uid) >> 32 & 0xFFFFFFFF])
+                others = np.setdiff1d(rng.choice(n, size=min(n, sample + m), replace=False), pos)[:sample]
+                idx = np.concatenate([pos, others])
                 out_u.append(uid)
-                out_a.append(_auc_of(row, pos))
-                continue
-            rng = np.random.default_rng([seed, int(uid) & 0xFFFFFFFF, int(uid) >> 32 & 0xFFFFFFFF])
-            others = np.setdiff1d(rng.choice(n, size=min(n, sample + m), replace=False), pos)[:sample]
-            idx = np.concatenate([pos, others])
-            row = item_mat[idx] @ user_mat[i]
-            out_u.append(uid)
-            out_a.append(_auc_of(row, np.arange(m)))
+                out_a.append(_auc_of(item_mat[idx] @ user_mat[i], np.arange(m)))
         return pd.DataFrame({"user_id": np.asarray(out_u, dtype=np.int64), "auc": np.asarray(out_a, dtype=np.float64)})
 
     return run
