@@ -18,13 +18,19 @@ selection orders by (score descending, position ascending).
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The grouped pandas functions here run in Python workers; pickle this module by value so
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 USERS_PER_BLOCK = 32768
 MIN_USERS_PER_BLOCK = 256
 MAX_ITEMS_PER_BLOCK = 2_000_000
