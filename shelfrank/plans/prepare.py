@@ -45,6 +45,23 @@ def cleaned_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_interactions(read_interactions(spark, data_dir)).orderBy("user_id")
 
 
+# The cleaning as Spark SQL statements over registered views, for teams that keep their
+# jobs in SQL; the DataFrame plan above computes the same rows.
+CLEANING_STATEMENTS = (
+    ("rated", "SELECT * FROM interactions WHERE rating != 0"),
+    ("to_keep", "SELECT user_id, COUNT(book_id) AS n_items FROM rated GROUP BY user_id HAVING n_items > 10"),
+)
+CLEANED_SELECT = "SELECT r.* FROM rated r LEFT SEMI JOIN to_keep k ON r.user_id = k.user_id ORDER BY r.user_id"
+
+
+def cleaned_by_reader_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows ordered by reader, from SQL statements over temporary views."""
+    read_interactions(spark, data_dir).createOrReplaceTempView("interactions")
+    for view, statement in CLEANING_STATEMENTS:
+        spark.sql(statement).createOrReplaceTempView(view)
+    return spark.sql(CLEANED_SELECT)
+
+
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows as a written table (computed once per input folder)."""
     root = store.job_root(spark, CLEANED_JOB, data_dir)

@@ -45,3 +45,8 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 
 TYPED_COLUMNS = ["file_name", "line_no", *FEED_FIELDS, "valid"]
+
+
+def read_id_map_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An id map exported as CSV: column names from the header, every column a string."""
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)

@@ -75,3 +75,23 @@ def test_unknown_size_fails():
         except ValueError:
             continue
         raise AssertionError(f"size {bad!r} was accepted")
+
+
+def test_salted_joins_equal_plain_joins(spark):
+    from shelfrank.operators.skew import hot_keys, salted_join, salted_semi_join
+
+    # One reader with most rows (made up), others with few; NULL keys included.
+    big = [(0, b, b % 5) for b in range(2000)] + [(u, u * 3, 1) for u in range(1, 60)] + [(None, 1, 1)]
+    small = [(u, f"k{u}") for u in range(0, 50)]
+    b = spark.createDataFrame(big, "user_id BIGINT, book_id BIGINT, rating INT")
+    s = spark.createDataFrame(small, "user_id BIGINT, key STRING")
+    counts = b.groupBy("user_id").count()
+    hot = hot_keys(counts, ["user_id"], "count", max_hot=10, min_rows=100)
+    assert [r["user_id"] for r in hot.collect()] == [0]
+    semi = salted_semi_join(b, s, ["user_id"], hot, salts=8)
+    assert Counter(map(tuple, semi.collect())) == Counter(map(tuple, b.join(s, "user_id", "left_semi").collect()))
+    for how in ("inner", "left"):
+        got = salted_join(b, s, ["user_id"], how, salts=8, max_hot=10, min_hot_rows=100)
+        want = b.join(s, "user_id", how)
+        cols = ["user_id", "book_id", "rating", "key"]
+        assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))
