@@ -9,9 +9,9 @@
   depend on arrival order, lateness or redelivery. Each micro-batch merges the changed
   pairs into the current-ratings table and refreshes the per-reader counts of the changed
   readers, writing both as new committed versions.
-- :func:`start_daily_rating_counts` counts rate events per book and event-time day,
-  closing a day once the watermark passes it; events later than the allowed lateness
-  are dropped.
+- :func:`start_daily_rating_counts` counts rate events (distinct event ids) per book and
+  event-time day, closing a day once the watermark passes it; events later than the
+  allowed lateness are dropped.
 
 Event times are stored without a time zone; they are read as UTC instants.
 """
@@ -148,10 +148,11 @@ def daily_rating_counts(events: DataFrame, lateness: str = "3 days") -> DataFram
     """Rate events per (book, event day); a day is emitted once the watermark passes its end."""
     rated = events.where(F.col("event_ts").isNotNull() & (F.lower(F.trim(F.col("action"))) == "rate"))
     rated = rated.withColumn("_t", as_utc(F.col("event_ts"))).withWatermark("_t", lateness)
-    once = rated.dropDuplicatesWithinWatermark(["event_id"])
+    # One stateful operator: redelivered copies share an event id, so the day's distinct ids
+    # are its events; late rows are dropped by this aggregation's own watermark.
     return (
-        once.groupBy(F.window("_t", "1 day").alias("w"), "book_id")
-        .agg(F.count(F.lit(1)).alias("rate_events"))
+        rated.groupBy(F.window("_t", "1 day").alias("w"), "book_id")
+        .agg(F.size(F.collect_set("event_id")).cast("bigint").alias("rate_events"))
         .select(F.to_date(F.col("w.start")).alias("event_day"), "book_id", "rate_events")
     )
 

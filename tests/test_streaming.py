@@ -100,3 +100,30 @@ def test_feed_stream_loads_each_file_once(spark):
     feed_stream.start_feed_ingest(spark, landing, out, ck).awaitTermination()
     got = {r["file_name"]: (r["rows_loaded"], r["rows_quarantined"]) for r in feed_stream.ingest_summary(spark, out).collect()}
     assert got == {"exports/2026/01/02/a.csv": (1, 2), "exports/2026/01/03/b.csv": (1, 2)}
+
+
+def test_daily_counts_close_days_by_watermark(spark):
+    base = tempfile.mkdtemp(prefix="daily-test-")
+    src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
+
+    def day(d, h=12):
+        return datetime(2026, 3, d, h, 0, 0)
+
+    # Made-up rate events: two books on 1 and 2 March, then an event on 6 March that moves
+    # the watermark past both days. After the days are closed, a late 1 March event and a
+    # redelivered copy arrive and are dropped.
+    _write_events(src, "a.parquet", [
+        (1, 1, 10, "rate", 5, day(1), day(1)),
+        (2, 2, 10, "Rate", 4, day(1, 15), day(1, 15)),
+        (3, 3, 11, "rate", 3, day(2), day(2)),
+        (4, 3, 11, "shelve", None, day(2), day(2)),
+    ], 1_700_000_000)
+    _write_events(src, "b.parquet", [(5, 4, 12, "rate", 2, day(6), day(6))], 1_700_003_600)
+    events.start_daily_rating_counts(spark, src, out, ck).awaitTermination()
+    _write_events(src, "c.parquet", [
+        (6, 5, 10, "rate", 1, day(1), day(6, 13)),
+        (3, 3, 11, "rate", 3, day(2), day(6, 14)),
+    ], 1_700_007_200)
+    events.start_daily_rating_counts(spark, src, out, ck).awaitTermination()
+    got = {(str(r["event_day"]), r["book_id"]): r["rate_events"] for r in spark.read.parquet(out).collect()}
+    assert got == {("2026-03-01", 10): 2, ("2026-03-02", 11): 1}
