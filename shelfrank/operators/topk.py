@@ -40,11 +40,6 @@ CHUNK_CELLS = 16_000_000
 TOPK_SCHEMA = "user_id BIGINT, position INT, book_id BIGINT, score FLOAT"
 
 
-def factor_rows(df: DataFrame, id_col: str) -> DataFrame:
-    """(id, features) rows of a factor table with the features as float32 arrays."""
-    return df.select(F.col(id_col).cast("bigint").alias("id"), F.col("features").cast("array<float>").alias("features"))
-
-
 def _matrix(col: pd.Series) -> np.ndarray:
     if len(col) == 0:
         return np.zeros((0, 0), dtype=np.float32)

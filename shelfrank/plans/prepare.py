@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import md5_bucket_sql
 from shelfrank.operators import cleaning, splitting
 from shelfrank.sources import store
-from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions
+from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions, register_views
 
 SPLITS_JOB = "splits"
 CLEANED_JOB = "cleaned"
@@ -56,7 +56,7 @@ CLEANED_SELECT = "SELECT r.* FROM rated r LEFT SEMI JOIN to_keep k ON r.user_id
 
 def cleaned_by_reader_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows ordered by reader, from SQL statements over temporary views."""
-    read_interactions(spark, data_dir).createOrReplaceTempView("interactions")
+    register_views(spark, data_dir, ("interactions",))
     for view, statement in CLEANING_STATEMENTS:
         spark.sql(statement).createOrReplaceTempView(view)
     return spark.sql(CLEANED_SELECT)

@@ -39,12 +39,6 @@ def from_tables(user_factors: DataFrame, book_factors: DataFrame, params: dict |
     return FactorModel(users, books, int(rank), params or {})
 
 
-def from_factor_rows(rows: DataFrame, rank: int, params: dict | None = None) -> FactorModel:
-    users = rows.where(F.col("side") == "user").select("id", "features")
-    books = rows.where(F.col("side") == "book").select("id", "features")
-    return FactorModel(users, books, rank, params or {})
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     return store.latest_version(spark, path) is not None
 
