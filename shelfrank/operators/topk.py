@@ -34,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 USERS_PER_BLOCK = 32768
 MIN_USERS_PER_BLOCK = 256
 MAX_ITEMS_PER_BLOCK = 2_000_000
+# Upper bound on catalogue rows copied to reader blocks in one scoring job; past it, reader
+# blocks grow instead of multiplying (the score work per task grows, the shuffle does not).
+MAX_REPLICATED_ROWS = 500_000_000
 # Scores of one chunk of readers stay below this many float32 cells (64 MB).
 CHUNK_CELLS = 16_000_000
 
@@ -198,6 +201,7 @@ def score_against_catalogue(
     parallel = spark.sparkContext.defaultParallelism
     n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(parallel, n_users // MIN_USERS_PER_BLOCK))
     n_item_blocks = max(1, math.ceil(n_items / max_items_per_block))
+    n_user_blocks = max(1, min(n_user_blocks, MAX_REPLICATED_ROWS // max(1, n_items)))
     keys = ["_ub", "_ib"]
     # Keys have the same type on both sides, so both hash to the same partitions.
     left = users.withColumn("_ub", F.pmod(F.xxhash64("id"), F.lit(n_user_blocks)).cast("int")).withColumn(
