@@ -1,10 +1,10 @@
 """Command line: run one job with spark-submit and print or write its result.
 
-    spark-submit shelfrank/cli.py prepare --data /data/goodreads
-    spark-submit shelfrank/cli.py tune --data /data/goodreads --pct 25
-    spark-submit shelfrank/cli.py evaluate --data /data/goodreads
-    spark-submit shelfrank/cli.py warp --data /data/goodreads --pct 25
-    spark-submit shelfrank/cli.py run-all --data /data/goodreads --pct 25 --out /results/run
+    spark-submit shelfrank/cli.py prepare --data /data/ratings
+    spark-submit shelfrank/cli.py tune --data /data/ratings --pct 25
+    spark-submit shelfrank/cli.py evaluate --data /data/ratings
+    spark-submit shelfrank/cli.py warp --data /data/ratings --pct 25
+    spark-submit shelfrank/cli.py run-all --data /data/ratings --pct 25 --out /results/run
 
 The session comes from spark-submit (master, memory and ``spark.checkpoint.dir`` are
 deployment settings). Small results are shown; ``--out`` writes any result as Parquet.
