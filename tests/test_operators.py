@@ -95,3 +95,16 @@ def test_salted_joins_equal_plain_joins(spark):
         want = b.join(s, "user_id", how)
         cols = ["user_id", "book_id", "rating", "key"]
         assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))
+
+
+def test_unseen_test_rating_fails(spark):
+    rows = spark.createDataFrame(
+        [("train", 1, 1, 4), ("train", 2, 1, 2), ("test", 1, 1, 5)], "split STRING, user_id BIGINT, book_id BIGINT, rating INT"
+    )
+    codes = encoding.rating_codes(rows.where(F.col("split") == "train"))
+    assert [tuple(r) for r in codes.orderBy("rating").collect()] == [(2, 0), (4, 1)]
+    try:
+        encoding.encode_ratings(rows, codes)
+    except ValueError:
+        return
+    raise AssertionError("an unseen test rating was accepted")
