@@ -143,9 +143,9 @@ def _auc_of(row: np.ndarray, pos: np.ndarray) -> float:
 def auc_block(sample: int | None = None, seed: int = 0) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """Per reader: AUC of its ``truth`` books against the rest of the catalogue.
 
-    With ``sample`` set, each reader compares its books with ``sample`` other books drawn
-    uniformly (by a generator seeded with the reader id), so only ``sample`` + |truth| scores
-    per reader are computed instead of the whole catalogue.
+    With ``sample`` set, each reader compares its books with up to ``sample`` other books
+    drawn uniformly with replacement (by a generator seeded with the reader id), so only
+    about ``sample`` + |truth| scores per reader are computed instead of the whole catalogue.
     """
 
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
@@ -172,7 +172,11 @@ def auc_block(sample: int | None = None, seed: int = 0) -> Callable[[pd.DataFram
                     out_a.append(_auc_of(row, pos))
                     continue
                 rng = np.random.default_rng([seed, int(uid) & 0xFFFFFFFF, int(uid) >> 32 & 0xFFFFFFFF])
-                others = np.setdiff1d(rng.choice(n, size=min(n, sample + m), replace=False), pos)[:sample]
+                # Uniform draws with replacement among the other books: an unbiased estimate.
+                drawn = rng.integers(0, n, size=sample + m)
+                others = drawn[~np.isin(drawn, pos)][:sample]
+                if len(others) == 0:
+                    others = np.setdiff1d(np.arange(n), pos)
                 idx = np.concatenate([pos, others])
                 out_u.append(uid)
                 out_a.append(_auc_of(item_mat[idx] @ user_mat[i], np.arange(m)))
