@@ -312,3 +312,147 @@ truth AS (
 )
 SELECT p.user_id, p.predicted, t.truth FROM predicted p JOIN truth t ON p.user_id = t.user_id
 """
+
+
+def _top_books_sql(readers_sql: str, books_sql: str, k: int) -> str:
+    """Top k books per reader: (user_id, position, book_id, score), ties to the smaller id."""
+    return f"""
+SELECT user_id, CAST(position AS INTEGER) AS position, book_id, score FROM (
+  SELECT u.user_id, b.book_id, CAST(list_dot_product(u.features, b.features) AS FLOAT) AS score,
+         row_number() OVER (PARTITION BY u.user_id
+                            ORDER BY CAST(list_dot_product(u.features, b.features) AS FLOAT) DESC, b.book_id) AS position
+  FROM ({readers_sql}) u CROSS JOIN ({books_sql}) b
+) WHERE position <= {k}
+"""
+
+
+def _ranking_scores_sql(split: str, k: int = K, splits_sql: str = P.PREPARED_SPLITS_SQL) -> str:
+    """users, map, precision_at_k and ndcg_at_k of top-k lists against a split's books."""
+    readers = f"""
+SELECT user_id, features FROM user_factors
+WHERE user_id IN (SELECT user_id FROM splits WHERE split = '{split}')"""
+    return f"""
+WITH splits AS ({splits_sql}),
+recs AS ({_top_books_sql(readers, "SELECT book_id, features FROM book_factors", k)}),
+truth AS (SELECT DISTINCT user_id, book_id FROM splits WHERE split = '{split}' AND book_id IS NOT NULL),
+sizes AS (SELECT user_id, count(*) AS t FROM truth GROUP BY user_id),
+hits AS (
+  SELECT r.user_id, r.position, CASE WHEN t.book_id IS NULL THEN 0 ELSE 1 END AS hit
+  FROM recs r LEFT JOIN truth t ON r.user_id = t.user_id AND r.book_id = t.book_id
+),
+cum AS (SELECT *, sum(hit) OVER (PARTITION BY user_id ORDER BY position) AS h FROM hits),
+per_user AS (
+  SELECT c.user_id, coalesce(max(s.t), 0) AS t,
+         sum(CASE WHEN hit = 1 THEN h / position ELSE 0 END) AS ap_sum,
+         sum(CASE WHEN position <= {k} THEN hit ELSE 0 END) AS hk,
+         sum(CASE WHEN position <= {k} AND hit = 1 THEN 1 / log2(position + 1) ELSE 0 END) AS dcg
+  FROM cum c LEFT JOIN sizes s ON c.user_id = s.user_id GROUP BY c.user_id
+),
+scored AS (
+  SELECT user_id,
+         CASE WHEN t = 0 THEN 0 ELSE ap_sum / t END AS ap,
+         CASE WHEN t = 0 THEN 0 ELSE hk / {float(k)} END AS p,
+         CASE WHEN t = 0 THEN 0 ELSE dcg / (SELECT sum(1 / log2(i + 1)) FROM range(1, least(t, {k}) + 1) r(i)) END AS ndcg
+  FROM per_user
+)
+SELECT count(*) AS users, avg(ap) AS map, avg(p) AS precision_at_{k}, avg(ndcg) AS ndcg_at_{k} FROM scored
+"""
+
+
+RANKING_SCORES_TEST_SQL = _ranking_scores_sql("test")
+RANKING_SCORES_VAL_SQL = _ranking_scores_sql("val")
+MAP_SQL = f"SELECT users, map FROM ({RANKING_SCORES_TEST_SQL})"
+PRECISION_AT_10_SQL = f"SELECT users, precision_at_10 FROM ({RANKING_SCORES_TEST_SQL})"
+NDCG_AT_10_SQL = f"SELECT users, ndcg_at_10 FROM ({RANKING_SCORES_TEST_SQL})"
+
+TOP_500_EVERY_READER_SQL = _top_books_sql(
+    "SELECT user_id, features FROM user_factors", "SELECT book_id, features FROM book_factors", 500
+)
+
+RECOMMENDED_LISTS_SQL = f"""
+SELECT user_id, list(book_id ORDER BY position) AS books FROM ({TOP_BOOKS_OF_TEST_READERS_SQL}) GROUP BY user_id
+"""
+
+EXPORT_SQL = f"""
+WITH readers AS (
+  SELECT f.user_id, f.features, lower(trim(m.user_hash)) AS user_hash
+  FROM user_factors f JOIN user_id_map m ON f.user_id = m.user_id WHERE m.user_hash IS NOT NULL
+),
+recs AS ({_top_books_sql(
+    "SELECT user_id, features FROM readers",
+    "SELECT book_id, features FROM book_factors WHERE book_id IN (SELECT book_id FROM book_id_map)",
+    K,
+)})
+SELECT r.user_id, u.user_hash, r.position, r.book_id, b.book_ref, b.title, r.score
+FROM recs r JOIN readers u ON r.user_id = u.user_id JOIN book_id_map b ON r.book_id = b.book_id
+"""
+
+FACTOR_ROWS_SQL = """
+SELECT 'user' AS side, user_id AS id, features FROM user_factors
+UNION ALL SELECT 'book', book_id, features FROM book_factors
+"""
+
+_CATALOGUE = f"""
+{_SPLITS},
+tr AS (SELECT * FROM splits WHERE split = 'train'),
+cat AS (
+  SELECT book_id, features FROM book_factors
+  WHERE book_id IN (SELECT book_id FROM tr WHERE book_id IS NOT NULL)
+),
+known AS (
+  SELECT DISTINCT user_id, book_id FROM splits
+  WHERE split = 'test'
+    AND user_id IN (SELECT user_id FROM tr WHERE user_id IS NOT NULL)
+    AND book_id IN (SELECT book_id FROM cat)
+),
+readers AS (SELECT user_id, features FROM user_factors WHERE user_id IN (SELECT user_id FROM known)),
+scores AS (
+  SELECT r.user_id, c.book_id, CAST(list_dot_product(r.features, c.features) AS FLOAT) AS s
+  FROM readers r CROSS JOIN cat c
+)"""
+
+CATALOGUE_PRECISION_SQL = f"""
+WITH {_CATALOGUE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY s DESC, book_id) AS position FROM scores),
+hits AS (
+  SELECT r.user_id, count(k.book_id) AS hits FROM readers r
+  LEFT JOIN (SELECT a.user_id, a.book_id FROM ranked a JOIN known k2 ON a.user_id = k2.user_id AND a.book_id = k2.book_id
+             WHERE a.position <= 500) k ON r.user_id = k.user_id
+  GROUP BY r.user_id
+)
+SELECT count(*) AS users, avg(hits / 500.0) AS precision_at_500 FROM hits
+"""
+
+MEAN_AUC_SQL = f"""
+WITH {_CATALOGUE},
+labelled AS (
+  SELECT s.*, k.book_id IS NOT NULL AS pos FROM scores s
+  LEFT JOIN known k ON s.user_id = k.user_id AND s.book_id = k.book_id
+),
+sizes AS (
+  SELECT user_id, count(*) FILTER (WHERE pos) AS m, count(*) FILTER (WHERE NOT pos) AS o FROM labelled GROUP BY user_id
+),
+wins AS (
+  SELECT p.user_id, sum(CASE WHEN p.s > q.s THEN 1.0 WHEN p.s = q.s THEN 0.5 ELSE 0 END) AS w
+  FROM labelled p JOIN labelled q ON p.user_id = q.user_id AND p.pos AND NOT q.pos
+  GROUP BY p.user_id
+)
+SELECT count(*) AS users, avg(w / (m * o)) AS mean_auc
+FROM wins JOIN sizes USING (user_id) WHERE o > 0
+"""
+
+
+def _size_row_sql(pct: int) -> str:
+    sized = P.size_splits_sql(pct)
+    return f"""
+SELECT {pct} AS pct,
+  (SELECT count(*) FROM ({sized}) WHERE split = 'test') AS test_rows,
+  (SELECT count(*) FROM ({sized}) t WHERE split = 'test'
+     AND user_id IN (SELECT user_id FROM ({sized}) WHERE split = 'train' AND user_id IS NOT NULL)
+     AND book_id IN (SELECT book_id FROM ({sized}) WHERE split = 'train' AND book_id IS NOT NULL)) AS known_rows,
+  s.users, s.map, s.precision_at_10, s.ndcg_at_10
+FROM ({_ranking_scores_sql("test", K, sized)}) s
+"""
+
+
+EVERY_SIZE_SQL = " UNION ALL ".join(_size_row_sql(p) for p in (1, 5, 25, 100))
