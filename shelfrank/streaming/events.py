@@ -6,9 +6,10 @@
 - :func:`start_latest_ratings` keeps, per (reader, book), the deciding event: the
   relevant event with the latest event time, ties to the greater event id. It is a
   streaming ``max`` over a struct ordered by (event time, event id), so the result does not
-  depend on arrival order, lateness or redelivery. Each micro-batch merges the changed
-  pairs into the current-ratings table and refreshes the per-reader counts of the changed
-  readers, writing both as new committed versions.
+  depend on arrival order, lateness or redelivery. Each micro-batch appends its changed
+  pairs to a change log (committed per batch, so a retried batch changes nothing), with a
+  periodic snapshot; the current ratings and per-reader counts are read from the newest
+  snapshot and the later changes.
 - :func:`start_daily_rating_counts` counts rate events (distinct event ids) per book and
   event-time day, closing a day once the watermark passes it; events later than the
   allowed lateness are dropped.
@@ -83,47 +84,70 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return relevant.groupBy("user_id", "book_id").agg(F.max(decision).alias("d"))
 
 
-def _read_latest_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    version = store.latest_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(store.version_path(root, version))
+CHANGE_SCHEMA = "user_id BIGINT, book_id BIGINT, rated BOOLEAN, rating INT, event_ts TIMESTAMP_NTZ, event_id BIGINT, batch BIGINT"
+SNAPSHOT_EVERY = 20
 
 
-RATINGS_SCHEMA = "user_id BIGINT, book_id BIGINT, rating INT, rated_at TIMESTAMP_NTZ, event_id BIGINT"
-COUNTS_SCHEMA = "user_id BIGINT, rated_books BIGINT"
+def _batch_of(version: str) -> int:
+    return int(version.split("-")[0])
 
 
-def _ratings_writer(out_root: str):
-    ratings_root, counts_root = f"{out_root}/ratings", f"{out_root}/counts"
+def _committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed version per batch id (the first one if a batch was retried)."""
+    out: dict[int, str] = {}
+    for version in store.committed_versions(spark, root):
+        out.setdefault(_batch_of(version), version)
+    return out
+
+
+def _decisions(spark: SparkSession, out_root: str, upto: int | None = None) -> DataFrame:
+    """The latest decision per (reader, book): newest snapshot plus later committed changes."""
+    snaps = _committed_batches(spark, f"{out_root}/snapshots")
+    changes = _committed_batches(spark, f"{out_root}/changes")
+    if upto is not None:
+        snaps = {b: v for b, v in snaps.items() if b <= upto}
+        changes = {b: v for b, v in changes.items() if b <= upto}
+    base = max(snaps) if snaps else -1
+    paths = [store.version_path(f"{out_root}/changes", v) for b, v in sorted(changes.items()) if b > base]
+    if base >= 0:
+        paths.append(store.version_path(f"{out_root}/snapshots", snaps[base]))
+    if not paths:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    rows = spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
+    latest = F.max_by(F.struct("rated", "rating", "event_ts", "event_id"), F.col("batch"))
+    return rows.groupBy("user_id", "book_id").agg(latest.alias("d"), F.max("batch").alias("batch")).select(
+        "user_id", "book_id", "d.*", "batch"
+    )
+
+
+def _ratings_writer(out_root: str, snapshot_every: int):
+    changes_root, snaps_root = f"{out_root}/changes", f"{out_root}/snapshots"
 
     def write(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        version = f"{batch_id:012d}"
-        if version in store.committed_versions(spark, counts_root):
+        if batch_id in _committed_batches(spark, changes_root):
             return  # the batch was committed before a restart
-        current = _read_latest_or_empty(spark, ratings_root, RATINGS_SCHEMA)
-        changed = changed.select("user_id", "book_id", "d.*")
-        keep = current.join(changed.select("user_id", "book_id"), ["user_id", "book_id"], "left_anti")
-        updated = changed.where(F.col("rated")).select(
-            "user_id", "book_id", "rating", F.col("event_ts").alias("rated_at"), "event_id"
+        rows = changed.select("user_id", "book_id", "d.rated", "d.rating", "d.event_ts", "d.event_id").withColumn(
+            "batch", F.lit(batch_id).cast("bigint")
         )
-        ratings = keep.unionByName(updated)
-        store.write_version(ratings, spark, ratings_root, version=version)
-        ratings = store.read_latest(spark, ratings_root)
-        touched = changed.select("user_id").distinct()
-        counts = _read_latest_or_empty(spark, counts_root, COUNTS_SCHEMA).join(touched, "user_id", "left_anti")
-        fresh = ratings.join(touched, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_books"))
-        store.write_version(counts.unionByName(fresh), spark, counts_root, version=version)
+        store.write_version(rows, spark, changes_root, version=f"{batch_id:012d}-{store.new_version()}")
+        if batch_id % snapshot_every == snapshot_every - 1:
+            snapshot = _decisions(spark, out_root, upto=batch_id).withColumn("batch", F.lit(batch_id).cast("bigint"))
+            store.write_version(snapshot, spark, snaps_root, version=f"{batch_id:012d}-{store.new_version()}")
 
     return write
 
 
-def start_latest_ratings(spark: SparkSession, source: str, out_root: str, checkpoint: str, **opts) -> StreamingQuery:
+def start_latest_ratings(
+    spark: SparkSession, source: str, out_root: str, checkpoint: str, snapshot_every: int = SNAPSHOT_EVERY, **opts
+) -> StreamingQuery:
+    """Each micro-batch appends its changed (reader, book) decisions to a change log; every
+    ``snapshot_every`` batches the current decisions are written as a snapshot, so reading
+    the current table touches one snapshot and at most ``snapshot_every`` change sets."""
     return (
         deciding_events(read_events(spark, source, **opts))
         .writeStream.outputMode("update")
-        .foreachBatch(_ratings_writer(out_root))
+        .foreachBatch(_ratings_writer(out_root, snapshot_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -131,13 +155,15 @@ def start_latest_ratings(spark: SparkSession, source: str, out_root: str, checkp
 
 
 def current_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    return _read_latest_or_empty(spark, f"{out_root}/ratings", RATINGS_SCHEMA).select(
-        "user_id", "book_id", "rating", "rated_at"
+    """The current-ratings table: pairs whose deciding event sets a rating."""
+    return _decisions(spark, out_root).where(F.col("rated")).select(
+        "user_id", "book_id", "rating", F.col("event_ts").alias("rated_at")
     )
 
 
 def active_readers(spark: SparkSession, out_root: str, min_books: int = ACTIVE_MIN_BOOKS) -> DataFrame:
-    counts = _read_latest_or_empty(spark, f"{out_root}/counts", COUNTS_SCHEMA)
+    """Readers with at least ``min_books`` currently rated books and their count."""
+    counts = current_ratings(spark, out_root).groupBy("user_id").agg(F.count(F.lit(1)).alias("rated_books"))
     return counts.where(F.col("rated_books") >= min_books)
 
 

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from shelfrank.streaming import events, feed_stream
 
@@ -53,13 +54,14 @@ WAVE2 = [
 ]
 
 
-def test_latest_ratings_survive_restart_and_late_events(spark):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 20])
+def test_latest_ratings_survive_restart_and_late_events(spark, snapshot_every):
     base = tempfile.mkdtemp(prefix="stream-test-")
     src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
     _write_events(src, "a.parquet", WAVE1, 1_700_000_000)
-    events.start_latest_ratings(spark, src, out, ck).awaitTermination()
+    events.start_latest_ratings(spark, src, out, ck, snapshot_every=snapshot_every).awaitTermination()
     _write_events(src, "b.parquet", WAVE2, 1_700_003_600)
-    events.start_latest_ratings(spark, src, out, ck).awaitTermination()
+    events.start_latest_ratings(spark, src, out, ck, snapshot_every=snapshot_every).awaitTermination()
     got = {(r["user_id"], r["book_id"]): r["rating"] for r in events.current_ratings(spark, out).collect()}
     assert got == {(1, 10): 5, (3, 30): 3}
 
