@@ -4,17 +4,16 @@ Files are read whole (one row per file, so every line keeps its line number) fro
 landing folder laid out as ``<landing>/<delivery>/<export path>``; the export path is the
 file's identity, so a file delivered again under another delivery folder is recognised.
 Each micro-batch (``foreachBatch``) types and validates the lines, skips files already
-committed, and writes loaded rows and quarantined lines as one committed batch. A batch
-that is retried after a failure finds its commit marker and does nothing, and the
-stream's checkpoint records which files were offered, so a stopped job resumes without
-loss or repeats.
+committed, and writes loaded rows, quarantined lines and its file list into one folder
+that is committed with a marker (:mod:`shelfrank.sources.store`). A batch retried after a
+failure finds its marker and does nothing, and the stream's checkpoint records which
+files were offered, so a stopped job resumes without loss or repeats.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,46 +30,43 @@ def _file_lines(files: DataFrame, landing_name: str) -> DataFrame:
     return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def _batches(spark: SparkSession, out_root: str) -> dict[int, str]:
+    """Committed batch folders by batch id (the first commit if a batch was retried)."""
+    out: dict[int, str] = {}
+    for version in store.committed_versions(spark, f"{out_root}/batches"):
+        out.setdefault(int(version.split("-")[0]), store.version_path(f"{out_root}/batches", version))
+    return out
+
+
+def _committed(spark: SparkSession, out_root: str, part: str, schema: str) -> DataFrame:
+    paths = [f"{path}/{part}" for path in _batches(spark, out_root).values()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def committed_files(spark: SparkSession, out_root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_root}/_batches").select(F.explode("files").alias("file_name")).distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name STRING")
+    return _committed(spark, out_root, "files", "file_name STRING")
 
 
 def _batch_writer(out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marker = f"{out_root}/_batches/batch={batch_id:012d}"
-        if _exists(spark, out_root) and spark.read.parquet(f"{out_root}/_batches").where(F.col("batch") == batch_id).count():
+        if batch_id in _batches(spark, out_root):
             return  # committed before a restart; the retried batch changes nothing
-        lines = batch.distinct()
-        lines = lines.join(committed_files(spark, out_root), "file_name", "left_anti")
+        lines = batch.distinct().join(committed_files(spark, out_root), "file_name", "left_anti")
         typed = parse_lines(lines).persist()
-        attempt = f"{batch_id:012d}-{store.new_version()}"
-        typed.where(F.col("valid")).select("file_name", "line_no", *FEED_FIELDS).write.parquet(
-            f"{out_root}/loaded/attempt={attempt}"
-        )
-        typed.where(~F.col("valid")).select("file_name", "line_no", "line").write.parquet(
-            f"{out_root}/quarantine/attempt={attempt}"
-        )
-        files = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
+        version = f"{batch_id:012d}-{store.new_version()}"
+        path = store.version_path(f"{out_root}/batches", version)
+        typed.where(F.col("valid")).select("file_name", "line_no", *FEED_FIELDS).write.parquet(f"{path}/loaded")
+        typed.where(~F.col("valid")).select("file_name", "line_no", "line").write.parquet(f"{path}/quarantine")
+        lines.select("file_name").distinct().write.parquet(f"{path}/files")
         typed.unpersist()
-        spark.createDataFrame([(attempt, files)], "attempt STRING, files ARRAY<STRING>").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(marker)
+        store.commit(spark, f"{out_root}/batches", version)
 
     return write
 
 
-def _exists(spark: SparkSession, out_root: str) -> bool:
-    try:
-        spark.read.parquet(f"{out_root}/_batches")
-        return True
-    except AnalysisException:
-        return False
-
-
 def start_feed_ingest(
     spark: SparkSession,
     landing: str,
@@ -97,27 +93,13 @@ def start_feed_ingest(
     )
 
 
-def _committed_attempts(spark: SparkSession, out_root: str) -> list[str]:
-    if not _exists(spark, out_root):
-        return []
-    # One marker per committed batch; only the attempt names reach the driver.
-    return [r["attempt"] for r in spark.read.parquet(f"{out_root}/_batches").select("attempt").collect()]
-
-
 def loaded_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    attempts = _committed_attempts(spark, out_root)
     schema = "file_name STRING, line_no INT, " + ", ".join(f"{c} INT" for c in FEED_FIELDS)
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{out_root}/loaded/attempt={a}" for a in attempts])
+    return _committed(spark, out_root, "loaded", schema)
 
 
 def quarantined_lines(spark: SparkSession, out_root: str) -> DataFrame:
-    attempts = _committed_attempts(spark, out_root)
-    schema = "file_name STRING, line_no INT, line STRING"
-    if not attempts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{out_root}/quarantine/attempt={a}" for a in attempts])
+    return _committed(spark, out_root, "quarantine", "file_name STRING, line_no INT, line STRING")
 
 
 def ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
