@@ -24,6 +24,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank import __version__
+
 _LOCAL_DIRS: dict[int, str] = {}
 
 
@@ -63,7 +65,9 @@ def dataset_tag(data_dir: str) -> str:
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
-    return f"{shared_dir(spark)}/shelfrank/{job}/{dataset_tag(data_dir)}"
+    """Output root of a job for one input folder. The library version is part of the path,
+    so outputs written by another version (possibly with other semantics) are never reused."""
+    return f"{shared_dir(spark)}/shelfrank-{__version__}/{job}/{dataset_tag(data_dir)}"
 
 
 def new_version() -> str:
