@@ -71,6 +71,25 @@ def _best_positions(row: np.ndarray, k: int) -> np.ndarray:
     return cand[order[:k]]
 
 
+def _best_rows(scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the k best scores of every row, best first, equal scores in position
+    order. Rows whose k-th score is not tied with a score outside the top k are selected
+    in bulk; the others go through :func:`_best_positions`."""
+    c, n = scores.shape
+    if k >= n:
+        part = np.broadcast_to(np.arange(n), (c, n)).copy()
+        clean = np.ones(c, dtype=bool)
+    else:
+        part = np.argpartition(scores, n - k, axis=1)[:, n - k :]
+        kth = np.take_along_axis(scores, part, 1).min(axis=1)
+        clean = (scores >= kth[:, None]).sum(axis=1) == k
+    picked = np.take_along_axis(scores, part, 1)
+    best = np.take_along_axis(part, np.lexsort((part, -picked), axis=1), 1)
+    for r in np.flatnonzero(~clean):
+        best[r] = _best_positions(scores[r], k)
+    return best
+
+
 def top_k_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
@@ -83,12 +102,11 @@ def top_k_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         positions = np.arange(1, kk + 1, dtype=np.int32)
         for lo, hi in _chunks(len(user_ids), len(item_ids)):
             scores = user_mat[lo:hi] @ item_mat.T
-            for r in range(hi - lo):
-                best = _best_positions(scores[r], kk)
-                out_u.append(np.full(kk, user_ids[lo + r], dtype=np.int64))
-                out_p.append(positions)
-                out_b.append(item_ids[best])
-                out_s.append(scores[r][best])
+            best = _best_rows(scores, kk)
+            out_u.append(np.repeat(user_ids[lo:hi], kk))
+            out_p.append(np.tile(positions, hi - lo))
+            out_b.append(item_ids[best].ravel())
+            out_s.append(np.take_along_axis(scores, best, 1).ravel())
         return pd.DataFrame(
             {
                 "user_id": np.concatenate(out_u),
@@ -116,10 +134,10 @@ def hits_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
         sizes = np.zeros(len(user_ids), dtype=np.int64)
         for lo, hi in _chunks(len(user_ids), len(item_ids)):
             scores = user_mat[lo:hi] @ item_mat.T
+            best = item_ids[_best_rows(scores, kk)]
             for r in range(hi - lo):
                 truth = np.unique(np.asarray(truths[lo + r], dtype=np.int64))
-                best = item_ids[_best_positions(scores[r], kk)]
-                hits[lo + r] = np.isin(best, truth).sum()
+                hits[lo + r] = np.isin(best[r], truth).sum()
                 sizes[lo + r] = len(truth)
         return pd.DataFrame({"user_id": user_ids, "hits": hits, "n_truth": sizes})
 

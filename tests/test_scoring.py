@@ -52,3 +52,15 @@ def test_auc_matches_pair_counting(spark):
         pairs = list(itertools.product(t, set(bf) - t))
         want = sum(1.0 if s[p] > s[q] else 0.5 if s[p] == s[q] else 0.0 for p, q in pairs) / len(pairs)
         assert abs(got[uid] - want) < 1e-12
+
+
+def test_bulk_selection_equals_per_row_selection():
+    rng = np.random.default_rng(0)
+    for trial in range(200):
+        c, n, k = rng.integers(1, 30), rng.integers(1, 60), rng.integers(1, 70)
+        coarse = (rng.integers(0, 5, size=(c, n)) / 4).astype(np.float32)
+        scores = coarse if trial % 2 else rng.random((c, n)).astype(np.float32)
+        kk = min(int(k), int(n))
+        bulk = topk._best_rows(scores, kk)
+        for r in range(c):
+            assert list(bulk[r]) == list(topk._best_positions(scores[r], kk))
