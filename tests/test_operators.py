@@ -12,6 +12,7 @@ from shelfrank.operators.skew import number_within_groups
 
 
 def test_ranking_metrics_match_known_values(spark):
+    # Made-up lists with known metric values, including an empty truth set.
     rows = [
         (1, [1, 2, 3], [1, 3]),
         (2, [4, 5, 6], [5, 7, 8, 9, 10]),
@@ -31,7 +32,7 @@ def test_ranking_metrics_match_known_values(spark):
 
 
 def test_hot_group_numbering_equals_plain_window(spark):
-    # One hot group with repeated and NULL books, plus small groups.
+    # Made-up rows: one hot group with repeated and NULL books, plus small groups.
     rows = [(0, b % 37 if b % 11 else None, b % 2) for b in range(3000)]
     rows += [(u, b, 1) for u in range(1, 40) for b in range(u % 7 + 1)]
     df = spark.createDataFrame(rows, "user_id BIGINT, book_id BIGINT, rating INT")
@@ -43,6 +44,7 @@ def test_hot_group_numbering_equals_plain_window(spark):
 
 
 def test_fold_depends_only_on_keys_and_samples_nest(spark):
+    # Made-up ratings on a grid of readers and books, with one NULL book.
     rows = [(u, b, 1, 4, 0) for u in range(50) for b in range(30)] + [(3, None, 1, 5, 0)]
     df = spark.createDataFrame(rows, "user_id BIGINT, book_id BIGINT, is_read INT, rating INT, is_reviewed INT")
     a = splitting.assign_folds(df).collect()
@@ -54,6 +56,7 @@ def test_fold_depends_only_on_keys_and_samples_nest(spark):
 
 
 def test_holdout_keeps_ceil_half(spark):
+    # Made-up validation rows: reader 1 has books 3, 8, 9, 20, 21; reader 2 has one row.
     rows = [(1, b, 1, 3, 0) for b in (3, 8, 9, 20, 21)] + [(2, 5, 1, 4, 0)]
     df = spark.createDataFrame(rows, "user_id BIGINT, book_id BIGINT, is_read INT, rating INT, is_reviewed INT")
     out = splitting.holdout_split(df.withColumn("fold", F.lit("val"))).collect()
@@ -62,6 +65,7 @@ def test_holdout_keeps_ceil_half(spark):
 
 
 def test_dense_index_is_dense_and_ordered(spark):
+    # Made-up ids, with a repeat, a NULL and one beyond 32 bits.
     df = spark.createDataFrame([(v,) for v in [10, 2, 33, 2, None, 7, 100000000000]], "user_id BIGINT")
     idx = encoding.dense_index(df, "user_id", "i", ranges=3).orderBy("user_id").collect()
     assert [r["user_id"] for r in idx] == [2, 7, 10, 33, 100000000000]
@@ -98,6 +102,7 @@ def test_salted_joins_equal_plain_joins(spark):
 
 
 def test_unseen_test_rating_fails(spark):
+    # Made-up rows whose test rating (5) never occurs in training.
     rows = spark.createDataFrame(
         [("train", 1, 1, 4), ("train", 2, 1, 2), ("test", 1, 1, 5)], "split STRING, user_id BIGINT, book_id BIGINT, rating INT"
     )
