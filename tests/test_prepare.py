@@ -39,3 +39,28 @@ def test_id_map_csv_scan_reads_strings(spark, tmp_path):
     rows = read_id_map_csv(spark, str(tmp_path / "map.csv"))
     assert [f.dataType.simpleString() for f in rows.schema.fields] == ["string", "string"]
     assert [tuple(r) for r in rows.collect()] == [("1", "abc"), ("002", " D")]
+
+
+def test_hot_path_numbering_on_real_rows(spark, sf001):
+    from collections import Counter
+
+    from pyspark.sql import Window
+
+    from shelfrank.operators import splitting
+    from shelfrank.operators.skew import number_within_groups
+
+    held = P.fold_rows(spark, sf001).where(F.col("fold") != "train")
+    # Thresholds low enough that the placeholder reader's groups take the cut-and-offset path.
+    got = number_within_groups(held, ["fold", "user_id"], splitting.ORDER_COLUMNS, "rn", max_hot=50, min_hot_rows=100, pieces=8)
+    order = [F.col(c).asc_nulls_first() for c in splitting.ORDER_COLUMNS]
+    want = held.withColumn("rn", F.row_number().over(Window.partitionBy("fold", "user_id").orderBy(*order)).cast("int"))
+    cols = ["fold", "user_id", *splitting.ORDER_COLUMNS, "rn"]
+    assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))
+
+
+def test_hot_path_cleaning_on_real_rows(spark, sf001):
+    from shelfrank.operators import cleaning
+
+    rated = P.rated_rows(spark, sf001)
+    got = cleaning.keep_active(rated, max_hot=50, min_rows=100)
+    assert_same_rows(got, duck(sf001), P.CLEANED_ROWS_SQL)
