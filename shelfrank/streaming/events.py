@@ -12,7 +12,8 @@
   snapshot and the later changes.
 - :func:`start_daily_rating_counts` counts rate events (distinct event ids) per book and
   event-time day, closing a day once the watermark passes it; events later than the
-  allowed lateness are dropped.
+  allowed lateness are dropped. Streaming state is keyed by event, and each micro-batch
+  counts the days it closes.
 
 Event times are stored without a time zone; they are read as UTC instants.
 """
@@ -170,26 +171,44 @@ def active_readers(spark: SparkSession, out_root: str, min_books: int = ACTIVE_M
 # ---------------------------------------------------------------- daily counts
 
 
-def daily_rating_counts(events: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Rate events per (book, event day); a day is emitted once the watermark passes its end."""
+def closed_day_events(events: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Rate events keyed by (event day, book, event id), emitted once the watermark passes
+    the day. State is kept per event, so no single (day, book) key accumulates a large
+    state even when one book holds a large share of a day's events; redelivered copies
+    share their event id and collapse into one key."""
     rated = events.where(F.col("event_ts").isNotNull() & (F.lower(F.trim(F.col("action"))) == "rate"))
     rated = rated.withColumn("_t", as_utc(F.col("event_ts"))).withWatermark("_t", lateness)
-    # One stateful operator: redelivered copies share an event id, so the day's distinct ids
-    # are its events; late rows are dropped by this aggregation's own watermark.
-    return (
-        rated.groupBy(F.window("_t", "1 day").alias("w"), "book_id")
-        .agg(F.size(F.collect_set("event_id")).cast("bigint").alias("rate_events"))
-        .select(F.to_date(F.col("w.start")).alias("event_day"), "book_id", "rate_events")
-    )
+    return rated.groupBy(F.window("_t", "1 day").alias("w"), "book_id", "event_id").agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _daily_writer(out_root: str):
+    def write(closed: DataFrame, batch_id: int) -> None:
+        spark = closed.sparkSession
+        if any(int(v.split("-")[0]) == batch_id for v in store.committed_versions(spark, out_root)):
+            return  # committed before a restart
+        # A day closes in exactly one micro-batch, so its events are all in this batch.
+        counts = closed.groupBy(F.to_date(F.col("w.start")).alias("event_day"), "book_id").agg(
+            F.count(F.lit(1)).alias("rate_events")
+        )
+        store.write_version(counts, spark, out_root, version=f"{batch_id:012d}-{store.new_version()}")
+
+    return write
 
 
-def start_daily_rating_counts(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = "3 days", **opts) -> StreamingQuery:
+def start_daily_rating_counts(spark: SparkSession, source: str, out_root: str, checkpoint: str, lateness: str = "3 days", **opts) -> StreamingQuery:
     return (
-        daily_rating_counts(read_events(spark, source, **opts), lateness)
-        .writeStream.format("parquet")
-        .option("path", sink)
+        closed_day_events(read_events(spark, source, **opts), lateness)
+        .writeStream.outputMode("append")
+        .foreachBatch(_daily_writer(out_root))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
+
+
+def daily_rating_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """(event_day, book_id, rate_events) of every closed day."""
+    paths = [store.version_path(out_root, v) for v in store.committed_versions(spark, out_root)]
+    if not paths:
+        return spark.createDataFrame([], "event_day DATE, book_id BIGINT, rate_events BIGINT")
+    return spark.read.schema("event_day DATE, book_id BIGINT, rate_events BIGINT").parquet(*paths)

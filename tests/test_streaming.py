@@ -111,11 +111,12 @@ def test_daily_counts_close_days_by_watermark(spark):
     def day(d, h=12):
         return datetime(2026, 3, d, h, 0, 0)
 
-    # Made-up rate events: two books on 1 and 2 March, then an event on 6 March that moves
-    # the watermark past both days. After the days are closed, a late 1 March event and a
-    # redelivered copy arrive and are dropped.
+    # Made-up rate events: two books on 1 and 2 March (event 1 delivered twice), then an
+    # event on 6 March that moves the watermark past both days. After the days are closed,
+    # a late 1 March event and a redelivered copy arrive and are dropped.
     _write_events(src, "a.parquet", [
         (1, 1, 10, "rate", 5, day(1), day(1)),
+        (1, 1, 10, "rate", 5, day(1), day(1, 16)),
         (2, 2, 10, "Rate", 4, day(1, 15), day(1, 15)),
         (3, 3, 11, "rate", 3, day(2), day(2)),
         (4, 3, 11, "shelve", None, day(2), day(2)),
@@ -127,5 +128,5 @@ def test_daily_counts_close_days_by_watermark(spark):
         (3, 3, 11, "rate", 3, day(2), day(6, 14)),
     ], 1_700_007_200)
     events.start_daily_rating_counts(spark, src, out, ck).awaitTermination()
-    got = {(str(r["event_day"]), r["book_id"]): r["rate_events"] for r in spark.read.parquet(out).collect()}
+    got = {(str(r["event_day"]), r["book_id"]): r["rate_events"] for r in events.daily_rating_counts(spark, out).collect()}
     assert got == {("2026-03-01", 10): 2, ("2026-03-02", 11): 1}
