@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, splitting, skew handling, encoding, scoring, ALS and WARP."""

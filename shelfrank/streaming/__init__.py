@@ -1,0 +1 @@
+"""Structured Streaming jobs over export files and shelf events."""
