@@ -218,8 +218,10 @@ def score_against_catalogue(
     ``items`` has ``id`` and ``features``.
     """
     spark = users.sparkSession
-    n_users = users.count()
-    n_items = items.count()
+    # Both sizes in one job (two scans side by side).
+    sides = users.select(F.lit(0).alias("_side")).unionByName(items.select(F.lit(1).alias("_side")))
+    sizes = {r["_side"]: r["n"] for r in sides.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_users, n_items = sizes.get(0, 0), sizes.get(1, 0)
     parallel = spark.sparkContext.defaultParallelism
     n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(parallel, n_users // MIN_USERS_PER_BLOCK))
     n_item_blocks = max(1, math.ceil(n_items / max_items_per_block))
