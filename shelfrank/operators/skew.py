@@ -146,10 +146,32 @@ def number_within_groups(
 BROADCAST_MAX_ROWS = 5_000_000
 
 
-def join_bounded(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast when its row count (checked here) is at most ``max_rows``,
-    else a shuffle join."""
-    if small.count() <= max_rows:
+def find_hot(
+    big: DataFrame, keys: Sequence[str], max_hot: int = DEFAULT_MAX_HOT, min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
+) -> DataFrame | None:
+    """Hot keys of ``big`` by row count (see :func:`hot_keys`)."""
+    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return hot_keys(counts, list(keys), "_rows", max_hot=max_hot, min_rows=min_hot_rows)
+
+
+def small_enough(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``small`` may be broadcast (a row count checked here)."""
+    return small.count() <= max_rows
+
+
+def join_bounded(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast: bool | None = None,
+) -> DataFrame:
+    """Join with ``small`` broadcast when its row count (checked here, unless the caller
+    passes the outcome of an earlier check) is at most ``max_rows``, else a shuffle join."""
+    if broadcast is None:
+        broadcast = small_enough(small, max_rows)
+    if broadcast:
         return big.join(F.broadcast(small), list(keys), how)
     return big.join(small, list(keys), how)
 
@@ -162,12 +184,14 @@ def salted_join(
     salts: int = DEFAULT_SALTS,
     max_hot: int = DEFAULT_MAX_HOT,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
+    hot: DataFrame | None | str = "find",
 ) -> DataFrame:
-    """Inner or left-semi join of ``big`` with ``small`` (unique on ``keys``) where keys that
-    hold a large share of ``big`` are salted on ``big`` and replicated on ``small``."""
+    """Inner, left or left-semi join of ``big`` with ``small`` (unique on ``keys``) where keys
+    that hold a large share of ``big`` are salted on ``big`` and replicated on ``small``.
+    ``hot`` may pass keys found earlier (or None for none) to skip finding them again."""
     keys = list(keys)
-    counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = hot_keys(counts, keys, "_rows", max_hot=max_hot, min_rows=min_hot_rows)
+    if isinstance(hot, str):
+        hot = find_hot(big, keys, max_hot, min_hot_rows)
     if hot is None:
         return big.join(small, keys, how)
     flag = hot.withColumn("_hot", F.lit(True))

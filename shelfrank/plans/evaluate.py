@@ -33,15 +33,22 @@ def given_model(spark: SparkSession, data_dir: str) -> models.FactorModel:
 # ---------------------------------------------------------------- rating predictions
 
 
-def predict(rows: DataFrame, model: models.FactorModel) -> DataFrame:
-    """(user_id, book_id, rating, prediction) for rows whose reader and book have factors."""
+def predict(rows: DataFrame, model: models.FactorModel, hot="find", broadcast_books: bool | None = None) -> DataFrame:
+    """(user_id, book_id, rating, prediction) for rows whose reader and book have factors.
+
+    ``hot`` (hot readers of ``rows``) and ``broadcast_books`` (whether the book factors may
+    be broadcast) can be passed when known, e.g. when many models score the same rows."""
     users = model.users.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     books = model.books.select(F.col("id").alias("book_id"), F.col("features").alias("_bf"))
-    rows = rows.select("user_id", "book_id", "rating").where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
-    joined = join_bounded(salted_join(rows, users, ["user_id"]), books, ["book_id"])
+    rows = usable_rows(rows)
+    joined = join_bounded(salted_join(rows, users, ["user_id"], hot=hot), books, ["book_id"], broadcast=broadcast_books)
     return joined.select("user_id", "book_id", "rating", dot(F.col("_uf"), F.col("_bf")).alias("prediction"))
 
 
+def usable_rows(rows: DataFrame) -> DataFrame:
+    return rows.select("user_id", "book_id", "rating").where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull())
+
+
 def rmse_of(predictions: DataFrame) -> DataFrame:
     """One row: number of predictions and their RMSE in double (NULL without rows)."""
     err = F.col("prediction").cast("double") - F.col("rating").cast("double")
