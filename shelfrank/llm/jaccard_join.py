@@ -106,16 +106,14 @@ def prefix_length(n: int) -> int:
 
 
 def _prefixes(frequent: np.ndarray):
-    """Index rows (shingle, set id) of the prefixes; ``frequent`` is sorted."""
+    """Index rows (shingle, set id, set size) of the prefixes; ``frequent`` is sorted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(shingles, keys, lengths):
-            column = np.repeat(np.array(keys, np.int64), lengths)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(shingles).view(np.int64)), pa.array(column)], names=["shingle", "set_id"]
-            )
+        def packed():
+            columns = np.concatenate(shingles).view(np.int64), np.repeat(keys, lengths), np.repeat(sizes, lengths).astype(np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "size"])
 
-        shingles, keys, lengths = [], [], []
+        shingles, keys, sizes, lengths = [], [], [], []
         for key, one in _new_sets(batches):
             if not len(one):
                 continue
@@ -125,12 +123,13 @@ def _prefixes(frequent: np.ndarray):
             chosen = np.concatenate([one[~last], one[last]])[: prefix_length(len(one))]
             shingles.append(chosen)
             keys.append(key)
+            sizes.append(len(one))
             lengths.append(len(chosen))
             if len(keys) == 2000:
-                yield packed(shingles, keys, lengths)
-                shingles, keys, lengths = [], [], []
+                yield packed()
+                shingles, keys, sizes, lengths = [], [], [], []
         if keys:
-            yield packed(shingles, keys, lengths)
+            yield packed()
 
     return run
 
@@ -195,19 +194,25 @@ def _links(group: pa.Table) -> pa.Table:
 
 
 def _candidate_groups(index: DataFrame) -> DataFrame:
-    """(group, block pair, set id): for each inverted list with several sets, all of them in the group
-    of the smallest one. Groups over BLOCK_SETS sets become pairs of blocks, so that each two sets
-    still meet while no task holds more than two blocks."""
-    everyone = Window.partitionBy("shingle")
+    """(leader, block pair, set id): the sets that may link, in groups where each two of them meet.
+
+    An inverted list is ordered by set size and cut where the next set is too large to link with the one before. Each
+    stretch of several sets goes to the group of its first one. Groups over BLOCK_SETS sets become pairs of
+    blocks, so that no task holds more than two blocks.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("size", "set_id")
+    too_large = lambda size, before: before.isNull() | (100 * before < MIN_PERCENT * size)
+    size = F.col("size")
     groups = (
-        index.withColumn("leader", F.min("set_id").over(everyone))
-        .withColumn("most", F.max("set_id").over(everyone))
-        .filter("leader <> most")
+        index.withColumn("begins", too_large(size, F.lag("size").over(by_size)))
+        .withColumn("ends", F.coalesce(too_large(F.lead("size").over(by_size), size), F.lit(True)))
+        .withColumn("leader", F.last(F.when(F.col("begins"), F.col("set_id")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
+        .filter("not (begins and ends)")
         .select("leader", "set_id")
         .distinct()
         .checkpoint()
     )
-    blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    blocks = groups.groupBy("leader").agg(F.count("*").alias("n")).filter("n > 1").select("leader", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
     own, other = F.pmod(F.xxhash64("set_id"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (
         groups.join(blocks, "leader")
@@ -245,7 +250,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .to_numpy()
         .view(np.uint64)
     )
-    index = packed.mapInArrow(_prefixes(np.sort(frequent)), "shingle long, set_id long")
+    index = packed.mapInArrow(_prefixes(np.sort(frequent)), "shingle long, set_id long, size int")
     groups = _candidate_groups(index).checkpoint()
 
     members = likely_matches(packed, groups, "set_id").dropDuplicates(["set_id"])
