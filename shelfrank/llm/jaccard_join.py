@@ -34,7 +34,7 @@ WIDTH = 5
 MIN_PERCENT = 80
 # A shingle is frequent when this share of the documents of one task holds it. A set of n
 # shingles spends n, so at most mean set size / share shingles of each task can be frequent.
-FREQUENT_SHARE = 1 / 1000
+FREQUENT_SHARE = 1 / 2500
 # The most frequent shingles that are ordered last. The limit bounds the broadcast table;
 # shingles beyond it only make longer inverted lists, links stay whole.
 MAX_FREQUENT = 1_000_000
@@ -51,27 +51,32 @@ def shingle_sets(texts) -> Iterator[np.ndarray]:
             yield np.unique(words.window_hashes(hashes[a:b], min(WIDTH, b - a))) if b > a else hashes[:0]
 
 
-def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keyed_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """(set id, shingles) of each text; equal sets have equal ids."""
+    for one in shingle_sets(batch.column("text").to_pylist()):
+        yield int(words.mix(one ^ np.uint64(len(one))).sum(dtype=np.uint64).astype(np.int64)), one
+
+
+def _set_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, packed = [], [], []
-        for one in shingle_sets(batch.column("text").to_pylist()):
-            sizes.append(len(one))
-            keys.append(int(words.mix(one ^ np.uint64(len(one))).sum(dtype=np.uint64).astype(np.int64)))
-            packed.append(one.tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(packed, pa.binary())],
-            names=["doc_id", "n_shingles", "set_id", "shingles"],
-        )
+        keyed = [(key, len(one)) for key, one in _keyed_sets(batch)]
+        columns = [pa.array([row[i] for row in keyed], pa.int64()) for i in (0, 1)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "set_id", "n_shingles"])
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """(set id, shingles) of each class, once per task."""
+    """(set id, shingles) of each class with shingles, once per task."""
     seen = set()
     for batch in batches:
-        for key, packed in zip(batch.column("set_id").to_pylist(), batch.column("shingles"), strict=True):
-            if key not in seen:
+        for key, one in _keyed_sets(batch):
+            if len(one) and key not in seen:
                 seen.add(key)
-                yield key, np.frombuffer(packed.as_buffer(), np.uint64)
+                yield key, one
+
+
+def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for key, one in _new_sets(batches):
+        yield pa.RecordBatch.from_arrays([pa.array([key], pa.int64()), pa.array([one.tobytes()], pa.binary())], names=["set_id", "shingles"])
 
 
 def _frequent_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +99,7 @@ def _frequent_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             keep = counts > max(1, n * FREQUENT_SHARE / 2)
             counted, counts, waiting, size = counted[keep], counts[keep], [], 0
     counted, counts = merged()
-    keep = counts >= max(4, n * FREQUENT_SHARE)
+    keep = counts >= max(3, n * FREQUENT_SHARE)
     yield pa.RecordBatch.from_arrays(
         [pa.array(counted[keep].view(np.int64)), pa.array(counts[keep])], names=["shingle", "n"]
     )
@@ -105,35 +110,39 @@ def prefix_length(n: int) -> int:
     return n - -(-MIN_PERCENT * n // 100) + 1
 
 
-def _prefixes(frequent: np.ndarray):
-    """Index rows (shingle, set id, set size) of the prefixes; ``frequent`` is sorted."""
+def index_length(n: int) -> int:
+    """The same when the linked set is at least as large: their overlap is then at least 1.6 n / 1.8."""
+    return n - -(-2 * MIN_PERCENT * n // (100 + MIN_PERCENT)) + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed():
-            columns = np.concatenate(shingles).view(np.int64), np.repeat(keys, lengths), np.repeat(sizes, lengths).astype(np.int32)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "size"])
 
-        shingles, keys, sizes, lengths = [], [], [], []
+def _prefixes(frequent):
+    """Index rows of the prefixes: shingle, set id, set size, and whether the shingle is within the index length.
+    ``frequent`` is a broadcast of sorted shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        late, rows = frequent.value, []
         for key, one in _new_sets(batches):
-            if not len(one):
-                continue
             last = np.zeros(len(one), bool)
-            if len(frequent):
-                last = frequent[np.minimum(np.searchsorted(frequent, one), len(frequent) - 1)] == one
-            chosen = np.concatenate([one[~last], one[last]])[: prefix_length(len(one))]
-            shingles.append(chosen)
-            keys.append(key)
-            sizes.append(len(one))
-            lengths.append(len(chosen))
-            if len(keys) == 2000:
-                yield packed()
-                shingles, keys, sizes, lengths = [], [], [], []
-        if keys:
-            yield packed()
+            if len(late):
+                last = late[np.minimum(np.searchsorted(late, one), len(late) - 1)] == one
+            rows.append((np.concatenate([one[~last], one[last]])[: prefix_length(len(one))], key, len(one)))
+            if len(rows) == 2000:
+                yield _index_rows(rows)
+                rows = []
+        if rows:
+            yield _index_rows(rows)
 
     return run
 
 
+def _index_rows(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+    shingles, keys, sizes = zip(*rows, strict=True)
+    lengths = [len(s) for s in shingles]
+    indexed = np.concatenate([np.arange(length) < index_length(size) for length, size in zip(lengths, sizes, strict=True)])
+    columns = [np.concatenate(shingles).view(np.int64), np.repeat(keys, lengths), np.repeat(sizes, lengths).astype(np.int32), indexed]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "size", "indexed"])
+
+
 def links_in_group(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Positions of linked sets, as few pairs as join each component of the group.
 
@@ -196,17 +205,18 @@ def _links(group: pa.Table) -> pa.Table:
 def _candidate_groups(index: DataFrame) -> DataFrame:
     """(leader, block pair, set id): the sets that may link, in groups where each two of them meet.
 
-    An inverted list is ordered by set size and cut where the next set is too large to link with the one before. Each
-    stretch of several sets goes to the group of its first one. Groups over BLOCK_SETS sets become pairs of
-    blocks, so that no task holds more than two blocks.
+    An inverted list is ordered by set size. A set may link with a smaller one that holds the shingle within its index
+    length; where no such set of sufficient size stands before it, the list is cut. Each stretch of several sets goes to the
+    group of its first one. Groups over BLOCK_SETS sets become pairs of blocks, so that no task holds more than
+    two blocks.
     """
-    by_size = Window.partitionBy("shingle").orderBy("size", "set_id")
-    too_large = lambda size, before: before.isNull() | (100 * before < MIN_PERCENT * size)
-    size = F.col("size")
+    by_size = Window.partitionBy("shingle").orderBy("size", F.desc("indexed"), "set_id")
+    before = F.last(F.when(F.col("indexed"), F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.last(F.when(F.col("begins"), F.col("set_id")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
     groups = (
-        index.withColumn("begins", too_large(size, F.lag("size").over(by_size)))
-        .withColumn("ends", F.coalesce(too_large(F.lead("size").over(by_size), size), F.lit(True)))
-        .withColumn("leader", F.last(F.when(F.col("begins"), F.col("set_id")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0)))
+        index.withColumn("begins", F.coalesce(100 * before < MIN_PERCENT * F.col("size"), F.lit(True)))
+        .withColumn("ends", F.lead("begins", 1, True).over(by_size))
+        .withColumn("leader", first)
         .filter("not (begins and ends)")
         .select("leader", "set_id")
         .distinct()
@@ -232,35 +242,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    sets = (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_sets_of, "doc_id long, n_shingles long, set_id long, shingles binary")
-        .checkpoint()
-    )
-    packed = sets.filter("n_shingles > 0").select("set_id", "shingles")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sets = texts.mapInArrow(_set_ids, "doc_id long, set_id long, n_shingles long").checkpoint()
     frequent = (
-        packed.mapInArrow(_frequent_in_task, "shingle long, n long")
+        texts.mapInArrow(_frequent_in_task, "shingle long, n long")
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
         .orderBy(F.desc("n"), "shingle")
         .limit(MAX_FREQUENT)
-        .select("shingle")
         .toArrow()
-        .column(0)
-        .to_numpy()
-        .view(np.uint64)
     )
-    index = packed.mapInArrow(_prefixes(np.sort(frequent)), "shingle long, set_id long, size int")
-    groups = _candidate_groups(index).checkpoint()
+    late = spark.sparkContext.broadcast(np.sort(frequent.column("shingle").to_numpy().view(np.uint64)))
+    groups = _candidate_groups(texts.mapInArrow(_prefixes(late), "shingle long, set_id long, size int, indexed boolean")).checkpoint()
 
-    members = likely_matches(packed, groups, "set_id").dropDuplicates(["set_id"])
+    # Only texts of candidate sets are read again; one text stands for each set.
+    classes = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    some_id = F.coalesce("first_id", F.lit(-1)).alias("id")
+    candidates = classes.join(groups.select("set_id").distinct(), "set_id", "left_semi").select(some_id)
+    again = likely_matches(texts.withColumn("id", F.coalesce("doc_id", F.lit(-1))), candidates, "id").drop("id")
+    members = again.mapInArrow(_packed_sets, "set_id long, shingles binary")
+    members = members.join(groups.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
     links = (
         groups.join(members, "set_id")
         .groupBy("leader", "low", "high")
         .applyInArrow(_links, "u long, v long")
     )
 
-    classes = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).checkpoint()
     u = classes.select(F.col("set_id").alias("u"), F.col("first_id").alias("first_u"))
     v = classes.select(F.col("set_id").alias("v"), F.col("first_id").alias("first_v"))
     linked = links.join(u, "u").join(v, "v").select(F.col("first_u").alias("u"), F.col("first_v").alias("v"))
