@@ -9,11 +9,14 @@ of at least 0.8. The join keeps every link's effect but never lists all pairs of
    within the first fifth of either (prefix filter), so an inverted index of these prefixes
    brings every linked pair together. Each inverted list hands its members to the list's
    smallest class, which makes a few groups of sets that may link.
-3. Each group is searched for sets with the required overlap T: the short inverted lists are
+3. Every set has a bit table a thirty-second of its size. The bits in which two tables differ are a lower bound of the shingles
+   in which the sets differ, so sets that cannot link with any other of their group are dropped before
+   the full sets are sent anywhere.
+4. Each group is searched for sets with the required overlap T: the short inverted lists are
    merged, the longest ones are only probed for sets that can still reach T (DivideSkip).
    A group returns links that span its components. Very large groups are dealt out as pairs
    of blocks.
-4. Links are contracted to components.
+5. Links are contracted to components.
 """
 
 from __future__ import annotations
@@ -57,11 +60,18 @@ def _keyed_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield int(words.mix(one ^ np.uint64(len(one))).sum(dtype=np.uint64).astype(np.int64)), one
 
 
+def bit_table(shingles: np.ndarray) -> bytes:
+    """Parity of the number of shingles per slot. The slots are a power of two, at least two per shingle."""
+    slots = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def _set_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keyed = [(key, len(one)) for key, one in _keyed_sets(batch)]
-        columns = [pa.array([row[i] for row in keyed], pa.int64()) for i in (0, 1)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "set_id", "n_shingles"])
+        keyed = [(key, len(one), bit_table(one)) for key, one in _keyed_sets(batch)]
+        columns = [pa.array([row[i] for row in keyed], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", "set_id", "n_shingles", "bits"])
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -143,6 +153,42 @@ def _index_rows(rows: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "set_id", "size", "indexed"])
 
 
+def may_link(sizes: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """Which sets of a group may link with another one, by their sizes and bit tables."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, tables = sizes[order], [tables[i] for i in order]
+    width = np.array([len(t) for t in tables])
+    stacks = {w: np.stack([t for t in tables if len(t) == w]) for w in set(width.tolist())}
+    begins = {w: int(np.searchsorted(width, w)) for w in stacks}
+    found = np.zeros(len(sizes), bool)
+    for q in range(1, len(sizes)):
+        n = int(sizes[q])
+        first = int(np.searchsorted(sizes, -(-MIN_PERCENT * n // 100)))
+        table = tables[q]
+        # Admissible sets have tables as wide or half as wide; a table folds to half its width.
+        for w in (len(table), len(table) // 2):
+            low = max(first, begins.get(w, q))
+            high = min(q, low + len(stacks[w]) - (low - begins[w])) if w in stacks else low
+            if low >= high:
+                continue
+            mine = table if w == len(table) else table[:w] ^ table[w:]
+            others = stacks[w][low - begins[w] : high - begins[w]]
+            differ = np.bitwise_count(others ^ mine).sum(axis=1, dtype=np.int64)
+            both = n + sizes[low:high]
+            near = (100 + MIN_PERCENT) * differ <= (100 - MIN_PERCENT) * both
+            found[low:high] |= near
+            found[q] |= near.any()
+    out = np.zeros(len(sizes), bool)
+    out[order] = found
+    return out
+
+
+def _possible(group: pa.Table) -> pa.Table:
+    tables = [np.frombuffer(x.as_buffer(), np.uint8) for x in group.column("bits")]
+    keep = may_link(group.column("n_shingles").to_numpy(), tables)
+    return group.select(["leader", "low", "high", "set_id"]).filter(pa.array(keep))
+
+
 def links_in_group(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Positions of linked sets, as few pairs as join each component of the group.
 
@@ -243,7 +289,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = texts.mapInArrow(_set_ids, "doc_id long, set_id long, n_shingles long").checkpoint()
+    sets = texts.mapInArrow(_set_ids, "doc_id long, set_id long, n_shingles long, bits binary").checkpoint()
     frequent = (
         texts.mapInArrow(_frequent_in_task, "shingle long, n long")
         .groupBy("shingle")
@@ -253,10 +299,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .toArrow()
     )
     late = spark.sparkContext.broadcast(np.sort(frequent.column("shingle").to_numpy().view(np.uint64)))
-    groups = _candidate_groups(texts.mapInArrow(_prefixes(late), "shingle long, set_id long, size int, indexed boolean")).checkpoint()
+    index = texts.mapInArrow(_prefixes(late), "shingle long, set_id long, size int, indexed boolean")
+    classes = (
+        sets.filter("n_shingles > 0")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+        .checkpoint()
+    )
+    groups = (
+        _candidate_groups(index)
+        .join(classes.select("set_id", "n_shingles", "bits"), "set_id")
+        .groupBy("leader", "low", "high")
+        .applyInArrow(_possible, "leader long, low long, high long, set_id long")
+        .checkpoint()
+    )
 
     # Only texts of candidate sets are read again; one text stands for each set.
-    classes = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")).checkpoint()
     some_id = F.coalesce("first_id", F.lit(-1)).alias("id")
     candidates = classes.join(groups.select("set_id").distinct(), "set_id", "left_semi").select(some_id)
     again = likely_matches(texts.withColumn("id", F.coalesce("doc_id", F.lit(-1))), candidates, "id").drop("id")
