@@ -103,7 +103,7 @@ def _frequent_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for _, one in _new_sets(batches):
         waiting.append(one)
         size, n = size + len(one), n + 1
-        if size > 4_000_000:
+        if size > 2_000_000:
             counted, counts = merged()
             # Only what can still reach the share by its mean so far stays (lossy counting).
             keep = counts > max(1, n * FREQUENT_SHARE / 2)

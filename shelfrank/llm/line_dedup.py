@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfrank.llm import words
 
@@ -83,7 +84,7 @@ def _removed_lines(windows) -> np.ndarray:
     return np.unique(np.asarray(windows)[:, None] + np.arange(LINES))
 
 
-@F.pandas_udf("text string, n_removed long")
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
 def _rewrite(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
     out = []
     for text, at in zip(texts, windows, strict=True):
