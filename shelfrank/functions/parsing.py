@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FEED_FIELDS = ["user_id", "book_id", "is_read", "rating", "is_reviewed"]
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def strict_int(text: Column) -> Column:
@@ -19,6 +19,11 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+
+
 def split_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 

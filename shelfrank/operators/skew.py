@@ -137,7 +137,7 @@ def number_within_groups(
     return (
         cut.drop("_cuts")
         .join(F.broadcast(offsets), [*group_cols, "_piece"], "left")
-        .withColumn(out_col, (F.row_number().over(window) + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
+        .withColumn(out_col, (F.row_number().over(window) + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint"))
         .drop("_piece", "_offset")
     )
 

@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.ranking import dot
+
 # The grouped pandas functions here run in Python workers; pickle this module by value so
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,9 +36,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 USERS_PER_BLOCK = 32768
 MIN_USERS_PER_BLOCK = 256
 MAX_ITEMS_PER_BLOCK = 2_000_000
-# Upper bound on catalogue rows copied to reader blocks in one scoring job; past it, reader
-# blocks grow instead of multiplying (the score work per task grows, the shuffle does not).
-MAX_REPLICATED_ROWS = 500_000_000
+# Result rows of one reader block.
+ROWS_PER_RESULT = 4_000_000
 # Scores of one chunk of readers stay below this many float32 cells (64 MB).
 CHUNK_CELLS = 16_000_000
 
@@ -225,7 +226,6 @@ def score_against_catalogue(
     parallel = spark.sparkContext.defaultParallelism
     n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(parallel, n_users // MIN_USERS_PER_BLOCK))
     n_item_blocks = max(1, math.ceil(n_items / max_items_per_block))
-    n_user_blocks = max(1, min(n_user_blocks, MAX_REPLICATED_ROWS // max(1, n_items)))
     keys = ["_ub", "_ib"]
     # Keys have the same type on both sides, so both hash to the same partitions.
     left = users.withColumn("_ub", F.pmod(F.xxhash64("id"), F.lit(n_user_blocks)).cast("int")).withColumn(
@@ -245,6 +245,7 @@ def score_against_catalogue(
 
 def top_k(users: DataFrame, items: DataFrame, k: int, **blocks) -> DataFrame:
     """Exact top ``k`` books per reader: (user_id, position, book_id, score), best first."""
+    blocks.setdefault("users_per_block", max(MIN_USERS_PER_BLOCK, min(USERS_PER_BLOCK, ROWS_PER_RESULT // k)))
     rows, n_item_blocks = score_against_catalogue(users.select("id", "features"), items, top_k_block(k), TOPK_SCHEMA, **blocks)
     if n_item_blocks == 1:
         return rows
@@ -259,23 +260,56 @@ def top_k(users: DataFrame, items: DataFrame, k: int, **blocks) -> DataFrame:
 def catalogue_hits(users: DataFrame, items: DataFrame, k: int, **blocks) -> DataFrame:
     """Per reader with a ``truth`` array: hits of its top ``k`` and the truth set size.
 
-    Needs the whole catalogue in one block; larger catalogues go through :func:`top_k`
-    and a join with the truth pairs instead.
+    A catalogue of several book blocks is ranked by :func:`top_k`, whose rows then meet the truth pairs.
     """
-    blocks.setdefault("max_items_per_block", MAX_ITEMS_PER_BLOCK)
-    rows, n_item_blocks = score_against_catalogue(
-        users.select("id", "features", "truth"), items, hits_block(k), "user_id BIGINT, hits BIGINT, n_truth BIGINT", **blocks
+    truth = users.select("id", "features", "truth")
+    rows, n_item_blocks = score_against_catalogue(truth, items, hits_block(k), "user_id BIGINT, hits BIGINT, n_truth BIGINT", **blocks)
+    if n_item_blocks == 1:
+        return rows
+    known = users.select(F.col("id").alias("user_id"), F.array_distinct("truth").alias("truth"))
+    pairs = known.select("user_id", F.explode("truth").alias("book_id"))
+    hits = top_k(users, items, k, **blocks).join(pairs, ["user_id", "book_id"]).groupBy("user_id").agg(F.count("*").alias("hits"))
+    return known.join(hits, "user_id", "left").select(
+        "user_id", F.coalesce("hits", F.lit(0)).alias("hits"), F.size("truth").cast("bigint").alias("n_truth")
     )
-    if n_item_blocks != 1:
-        raise ValueError("catalogue too large for one block; use top_k and join the truth pairs")
-    return rows
+
+
+def wins_block(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+    """Per reader and book block: pairs of a ``truth`` book (scored in ``truth_scores``) and another book of the block that the
+    truth book wins, ties counting half, and the number of other books."""
+    if users.empty or items.empty:
+        return pd.DataFrame({"user_id": [], "wins": [], "others": []})
+    item_ids, item_mat = _catalogue(items)
+    user_ids, user_mat = users["id"].to_numpy(dtype=np.int64), _matrix(users["features"])
+    wins, others = np.zeros(len(users)), np.zeros(len(users), dtype=np.int64)
+    for lo, hi in _chunks(len(users), len(item_ids)):
+        scores = user_mat[lo:hi] @ item_mat.T
+        for r, (truth, held) in enumerate(zip(users["truth"].iloc[lo:hi], users["truth_scores"].iloc[lo:hi], strict=True)):
+            rest = np.sort(scores[r][~np.isin(item_ids, truth)])
+            held = np.asarray(held, dtype=np.float32)
+            wins[lo + r] = (np.searchsorted(rest, held, "left") + np.searchsorted(rest, held, "right")).sum() / 2
+            others[lo + r] = len(rest)
+    return pd.DataFrame({"user_id": user_ids, "wins": wins, "others": others})
 
 
 def catalogue_auc(users: DataFrame, items: DataFrame, sample: int | None = None, seed: int = 0, **blocks) -> DataFrame:
-    """Per reader with a non-empty ``truth`` array that is not the whole catalogue: its AUC."""
+    """Per reader with a non-empty ``truth`` array that is not the whole catalogue: its AUC.
+
+    Over several book blocks the truth books are scored first and their wins are counted block by block; this is exact, so
+    ``sample`` only saves work for catalogues of one block.
+    """
     rows, n_item_blocks = score_against_catalogue(
         users.select("id", "features", "truth"), items, auc_block(sample, seed), "user_id BIGINT, auc DOUBLE", **blocks
     )
-    if n_item_blocks != 1:
-        raise ValueError("catalogue too large for one block")
-    return rows
+    if n_item_blocks == 1:
+        return rows
+    pairs = users.select("id", "features", F.explode(F.array_distinct("truth")).alias("book_id"))
+    books = items.select(F.col("id").alias("book_id"), F.col("features").alias("book_features"))
+    scored = pairs.join(books, "book_id").groupBy("id").agg(
+        F.collect_list("book_id").alias("truth"), F.collect_list(dot(F.col("features"), F.col("book_features"))).alias("truth_scores")
+    )
+    held = users.select("id", "features").join(scored, "id")
+    wins, _ = score_against_catalogue(held, items, wins_block, "user_id BIGINT, wins DOUBLE, others BIGINT", **blocks)
+    total = wins.groupBy("user_id").agg(F.sum("wins").alias("wins"), F.sum("others").alias("others")).filter("others > 0")
+    sizes = scored.select(F.col("id").alias("user_id"), F.size("truth").alias("n"))
+    return total.join(sizes, "user_id").select("user_id", (F.col("wins") / (F.col("others") * F.col("n"))).alias("auc"))

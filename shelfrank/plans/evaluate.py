@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.parsing import trimmed
 from shelfrank.functions.ranking import average_precision, dot, ndcg_at, precision_at
 from shelfrank.operators import topk
 from shelfrank.operators.approx import approx_top_k
@@ -65,7 +66,7 @@ def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation predictions ordered by the actual rating, highest first."""
-    return validation_predictions(spark, data_dir).orderBy(F.col("rating").desc())
+    return validation_predictions(spark, data_dir).orderBy(F.col("rating").desc(), "user_id", "book_id")
 
 
 # ---------------------------------------------------------------- top-k lists
@@ -266,7 +267,7 @@ def export_top_books(spark: SparkSession, data_dir: str, k: int = K) -> DataFram
     user_map = read_table(spark, data_dir, "user_id_map")
     book_map = read_table(spark, data_dir, "book_id_map")
     keyed = user_map.where(F.col("user_hash").isNotNull()).select(
-        F.col("user_id").alias("id"), F.lower(F.trim(F.col("user_hash"))).alias("user_hash")
+        F.col("user_id").alias("id"), F.lower(trimmed(F.col("user_hash"))).alias("user_hash")
     )
     readers = model.users.join(keyed, "id", "inner").select("id", "features", "user_hash")
     candidates = model.books.join(book_map.select(F.col("book_id").alias("id")), "id", "left_semi")

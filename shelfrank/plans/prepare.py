@@ -41,25 +41,28 @@ def active_reader_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows ordered by reader (a range-partitioned global sort)."""
-    return cleaning.clean_interactions(read_interactions(spark, data_dir)).orderBy("user_id")
-
-
-# The cleaning as Spark SQL statements over registered views, for teams that keep their
-# jobs in SQL; the DataFrame plan above computes the same rows.
-CLEANING_STATEMENTS = (
-    ("rated", "SELECT * FROM interactions WHERE rating != 0"),
-    ("to_keep", "SELECT user_id, COUNT(book_id) AS n_items FROM rated GROUP BY user_id HAVING n_items > 10"),
-)
-CLEANED_SELECT = "SELECT r.* FROM rated r LEFT SEMI JOIN to_keep k ON r.user_id = k.user_id ORDER BY r.user_id"
+    """Cleaned rows ordered by reader, then by their other columns, so that the rows of one reader can spread over
+    several sort partitions."""
+    return cleaning.clean_interactions(read_interactions(spark, data_dir)).orderBy(*INTERACTION_COLUMNS)
+
+
+# A question in SQL over the registered interactions: the same cleaned rows, for teams that keep their jobs in SQL.
+ACTIVE_READER_ROWS_QUERY = """
+SELECT user_id, book_id, is_read, rating, is_reviewed
+FROM interactions
+WHERE rating <> 0
+  AND user_id IN (
+    SELECT user_id FROM interactions GROUP BY user_id
+    HAVING count(CASE WHEN rating <> 0 THEN book_id END) > 10
+  )
+ORDER BY user_id, book_id, is_read, rating, is_reviewed
+"""
 
 
 def cleaned_by_reader_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rows ordered by reader, from SQL statements over temporary views."""
+    """The cleaned rows ordered by reader, from one SQL query."""
     register_views(spark, data_dir, ("interactions",))
-    for view, statement in CLEANING_STATEMENTS:
-        spark.sql(statement).createOrReplaceTempView(view)
-    return spark.sql(CLEANED_SELECT)
+    return spark.sql(ACTIVE_READER_ROWS_QUERY)
 
 
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +83,8 @@ def fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation and test rows numbered within (fold, reader)."""
-    return splitting.number_held_out_rows(fold_rows(spark, data_dir)).select(
-        *INTERACTION_COLUMNS, "fold", "row_number"
-    )
+    numbered = splitting.number_held_out_rows(fold_rows(spark, data_dir))
+    return numbered.select(*INTERACTION_COLUMNS, "fold", F.col("row_number").cast("int"))
 
 
 def parity_parts(spark: SparkSession, data_dir: str) -> DataFrame:

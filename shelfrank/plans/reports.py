@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.parsing import trimmed
 from shelfrank.operators import cleaning
 from shelfrank.operators.skew import join_bounded, salted_join
-from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions, read_table
+from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions, read_table, register_views
 
 # ALS tuning grid: rank outermost, trial 1..20 in this order.
 RANKS = (15, 20, 25, 30)
@@ -94,10 +95,32 @@ def activity_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000
     )
 
 
+BOOK_QUESTION = """
+SELECT b.book_id, b.book_ref, b.title, s.ratings, s.readers, s.mean_rating
+FROM book_id_map b JOIN (
+  SELECT i.book_id, count(*) AS ratings, count(DISTINCT i.user_id) AS readers, avg(CAST(i.rating AS DOUBLE)) AS mean_rating
+  FROM interactions i
+  WHERE i.rating <> 0 AND EXISTS (SELECT 1 FROM user_id_map u WHERE u.user_id = i.user_id)
+  GROUP BY i.book_id
+) s ON s.book_id = b.book_id
+"""
+
+
+def answer(spark: SparkSession, data_dir: str, question: str) -> DataFrame:
+    """Result of a SQL question over the interactions and both id maps, registered under their table names."""
+    register_views(spark, data_dir, ("interactions", "user_id_map", "book_id_map"))
+    return spark.sql(question)
+
+
+def book_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, readers and mean rating of every book, with its reference and title."""
+    return answer(spark, data_dir, BOOK_QUESTION)
+
+
 def id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lookup (kind, id, external) from both id maps; account keys are trimmed and lower-cased."""
     users = read_table(spark, data_dir, "user_id_map").select(
-        F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.lower(F.trim(F.col("user_hash"))).alias("external")
+        F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.lower(trimmed(F.col("user_hash"))).alias("external")
     )
     books = read_table(spark, data_dir, "book_id_map").select(
         F.lit("book").alias("kind"), F.col("book_id").alias("id"), F.col("book_ref").alias("external")

@@ -59,15 +59,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def dataset_tag(data_dir: str) -> str:
-    """Short stable name for a source folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def dataset_tag(spark: SparkSession, data_dir: str) -> str:
+    """Short name for the present state of a source folder: its path and the name, size and modification time of every file.
+
+    Outputs of different inputs never mix, and a changed input starts with none.
+    """
+    fs, folder = _file_system(spark, data_dir)
+    state, files = [data_dir.rstrip("/")], fs.listFiles(folder, True)
+    while files.hasNext():
+        file = files.next()
+        state.append(f"{file.getPath().getName()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join([state[0], *sorted(state[1:])]).encode()).hexdigest()[:12]
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Output root of a job for one input folder. The library version is part of the path,
+    """Output root of a job for the present files of one input folder. The library version is part of the path,
     so outputs written by another version (possibly with other semantics) are never reused."""
-    return f"{shared_dir(spark)}/shelfrank-{__version__}/{job}/{dataset_tag(data_dir)}"
+    return f"{shared_dir(spark)}/shelfrank-{__version__}/{job}/{dataset_tag(spark, data_dir)}"
 
 
 def new_version() -> str:

@@ -64,3 +64,17 @@ def test_bulk_selection_equals_per_row_selection():
         bulk = topk._best_rows(scores, kk)
         for r in range(c):
             assert list(bulk[r]) == list(topk._best_positions(scores[r], kk))
+
+
+def test_catalogue_metrics_over_many_book_blocks_equal_one_block(spark):
+    rng = np.random.default_rng(5)
+    users = [(i, rng.integers(0, 32, 4).astype(float).tolist(), rng.choice(60, 5, replace=False).tolist()) for i in range(20)]
+    books = [(i, rng.integers(0, 32, 4).astype(float).tolist()) for i in range(60)]
+    u = spark.createDataFrame(users, "id BIGINT, features ARRAY<FLOAT>, truth ARRAY<BIGINT>")
+    b = spark.createDataFrame(books, "id BIGINT, features ARRAY<FLOAT>")
+    for metric in (lambda **kw: topk.catalogue_hits(u, b, 9, **kw), lambda **kw: topk.catalogue_auc(u, b, **kw)):
+        one = sorted(map(tuple, metric().collect()))
+        many = sorted(map(tuple, metric(max_items_per_block=13, users_per_block=6).collect()))
+        assert len(one) == 20
+        assert [r[0] for r in many] == [r[0] for r in one]
+        assert np.allclose([r[1:] for r in many], [r[1:] for r in one])
