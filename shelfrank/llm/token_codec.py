@@ -30,6 +30,8 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A worker remembers the ids of this many words of up to this length, then starts afresh.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 64
 LONG_WORD = 64
+# Ids of this many texts are in memory together.
+ROWS_AT_ONCE = 500
 
 
 def byte_characters() -> dict[str, int]:
@@ -247,7 +249,8 @@ def _with_codec(docs: DataFrame, vocabulary: Vocabulary | None, per_batch, schem
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield per_batch(shared.value, batch)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield per_batch(shared.value, batch.slice(start, ROWS_AT_ONCE))
 
     return docs.mapInArrow(run, schema)
 
