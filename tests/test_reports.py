@@ -11,6 +11,7 @@ CASES = [
     (R.quality_profile, R.QUALITY_PROFILE_SQL),
     (R.activity_distribution, R.ACTIVITY_DISTRIBUTION_SQL),
     (R.id_lookup, R.ID_LOOKUP_SQL),
+    (R.book_report, R.BOOK_QUESTION),
     (R.best_trials, R.BEST_TRIALS_SQL),
     (R.resume_plan, R.RESUME_PLAN_SQL),
     (R.lateness_by_day, R.LATENESS_BY_DAY_SQL),
