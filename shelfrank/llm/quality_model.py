@@ -1,8 +1,15 @@
-"""Judge text quality by its perplexity under a character n-gram model of trusted text.
+"""Judge text quality by its perplexity under a word model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of four-character sequences, counted in all texts that labels mark as
-good. Characters fold into 32 classes, so the model is a table of 32^4 numbers however much text
-is counted. Counts are summed by Spark in shards; the finished table travels to the scoring tasks.
+The model is an interpolated modified Kneser-Ney model of word pairs, counted in all texts that labels mark as good. Its
+table of weights grows with the text counted, so it stays distributed: the weights of the most frequent words and
+pairs travel to the scoring tasks, and what remains of each document is joined with the table.
+
+The log probability of a word w behind v is a sum of weights, each of which belongs to one key:
+
+    log p(w | v) = log(unknown) + weight(w) + weight(v as a context) + weight(v w)
+
+A key without an entry weighs nothing. Pairs and words seen in one place only are discounted in full and need no entry, so a text's
+score is the sum over the keys that it shares with the table.
 
 A text is kept if its perplexity is at most a limit of its language. The limit lies above a high quantile of
 trusted texts that took no part in the counts. Short texts vary more, so they are scored as if they
@@ -11,7 +18,9 @@ began with a stretch of average text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,111 +29,162 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import words
 from shelfrank.llm.filters import likely_matches
-from shelfrank.sources.store import ensure_checkpoint_dir
+from shelfrank.sources.store import ensure_checkpoint_dir, shared_dir
 
-ORDER, CLASSES = 4, 32
 # One trusted text in this many is left out of the counts and sets the limits.
-HELD_OUT = 5
+HELD_OUT = 3
 QUANTILE = 0.98
 # The limit leaves this multiple of the spread between the median and the quantile above the quantile.
-MARGIN = 5.0
+MARGIN = 1.5
 MIN_LANGUAGE_TEXTS = 30
-AVERAGE_STRETCH = 100
-
-
-def character_classes() -> np.ndarray:
-    """Class of each byte: a-z, upper case, digit, white space, sentence punctuation, other ASCII, beyond ASCII."""
-    table = np.full(256, 31, np.int32)
-    table[:128] = 30
-    table[ord("a") : ord("z") + 1] = np.arange(26)
-    table[ord("A") : ord("Z") + 1] = 26
-    table[ord("0") : ord("9") + 1] = 27
-    table[list(words.SPACES)] = 28
-    table[list(b".,;:?!'\"()-")] = 29
-    return table
+AVERAGE_STRETCH = 20
+# The most frequent keys, whose weights every scoring task holds. The rest of the table is joined.
+COMMON_KEYS = 500_000
+
+
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """``table`` as stored in the shared folder, so that later steps and lost executors don't compute it again."""
+    path = f"{shared_dir(table.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return before ^ (word << np.uint64(1) | word >> np.uint64(63))
 
 
-_CLASS = character_classes()
+_PAIR_KEY = "before ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))"
 
 
-def _sequences(texts) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of texts as (index of the first text, number of the sequence ending at each byte, and for each text the
-    first and last byte at which a sequence lies wholly in it)."""
-    for first, block, offsets in words.grouped_texts(texts):
-        one = _CLASS[np.frombuffer(block, np.uint8)]
-        code = one.copy()
-        for k in range(1, ORDER):
-            code[k:] += one[:-k] << (5 * k)
-        stops = np.append(offsets[1:] - 1, len(block))
-        yield first, code, np.minimum(offsets + ORDER - 1, stops), stops
+def _worded_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first text, number of texts, word hashes, text of each word, places of words that follow another) by block."""
+    for first, block, offsets in words.grouped_texts(batch.column("text").to_pylist()):
+        starts, hashes = words.word_hashes(block, words.EXACT)
+        text = np.searchsorted(offsets, starts, side="right") - 1
+        yield first, len(offsets), hashes, text, 1 + np.flatnonzero(text[1:] == text[:-1])
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CLASSES**ORDER, np.int64)
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, code, starts, stops in _sequences(batch.column("text").to_pylist()):
-            inside = np.zeros(len(code) + 1, np.int64)
-            np.add.at(inside, starts, 1)
-            np.add.at(inside, stops, -1)
-            total += np.bincount(code[np.cumsum(inside[:-1]) > 0], minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], names=["sequence", "n"])
+        for _, _, hashes, _, later in _worded_texts(batch):
+            columns = [pa.array(hashes[at].view(np.int64)) for at in (later - 1, later)]
+            yield pa.RecordBatch.from_arrays(columns, names=["before", "word"])
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural log probability of the last class given those before it, for every sequence.
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """Counts of two or more in the column ``text``: (before, word, n).
 
-    ``counts`` has one axis per position. Lower orders count in how many contexts a sequence occurs. The
-    discounts of sequences seen once, twice and more often follow from the counts of counts.
+    Rows with both words count a pair. With ``word`` alone they count the different words before it, with ``before``
+    alone its places before another word, and with neither the different pairs.
     """
-    levels = [counts]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0))
-    probability = np.full((), 1 / CLASSES)
-    for level in reversed(levels):
-        n = [max(1, int((level == k).sum())) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        discounts = np.clip([0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0, [0, 1, 2, 3])
-        taken = discounts[np.minimum(level, 3)]
-        total = level.sum(axis=-1, keepdims=True)
-        saved = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-        probability = (level - taken) / np.maximum(total, 1) + saved * probability
-    return np.log(np.maximum(probability, 1e-9)).astype(np.float32)
-
-
-def train(texts: DataFrame) -> tuple[np.ndarray, float]:
-    """Log probability of every sequence, and their mean over the counted text, from the column ``text``.
-
-    At most 32^4 sums reach the driver.
-    """
-    sums = (
-        texts.select(F.col("text").cast("string"))
-        .mapInArrow(_counts, "sequence int, n long")
-        .groupBy("sequence")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
+    pairs = texts.select(F.col("text").cast("string")).mapInArrow(_pairs, "before long, word long").groupBy("before", "word").agg(F.count("*").alias("n"))
+    none, one = F.lit(None).cast("long"), F.lit(1).cast("long")
+    rows = [("before", "word", "n"), (none, "word", one), ("before", none, "n"), (none, none, one)]
+    structs = [F.struct(*(F.col(x).alias(c) if isinstance(x, str) else x.alias(c) for x, c in zip(row, ("before", "word", "n"), strict=True))) for row in rows]
+    parts = F.inline(F.when(F.col("n") > 1, F.array(*structs)).otherwise(F.array(*structs[1:])))
+    return pairs.select(parts.alias("before", "word", "n")).groupBy("before", "word").agg(F.sum("n").alias("n")).filter("n > 1")
+
+
+def discounts(n_once: float, n_twice: float, n_thrice: float, n_four_times: float) -> list[float]:
+    """What is taken off counts of 1, 2 and more: all of a single one, the modified Kneser-Ney discounts of others."""
+    share = n_once / max(1, n_once + 2 * n_twice)
+    two = 2 - 3 * share * n_thrice / max(1, n_twice)
+    more = 3 - 4 * share * n_four_times / max(1, n_thrice)
+    return [1.0, min(max(two, 0.0), 2.0), min(max(more, 0.0), 3.0)]
+
+
+@dataclass
+class WordModel:
+    weights: DataFrame  # key, weight, n
+    log_unknown: float  # log probability of a word without any entry
+
+
+def train(texts: DataFrame) -> WordModel:
+    """Fit the model to the column ``text``."""
+    counts = _written(count_pairs(texts), "word-pairs")
+    kind = F.when(F.col("word").isNull(), "pairs_total").when(F.col("before").isNull(), "words").otherwise("pairs")
+    sizes = {
+        (r.kind, r.size): r
+        for r in counts.filter("word is not null or before is null")
+        .groupBy(kind.alias("kind"), F.least("n", F.lit(5)).alias("size"))
+        .agg(F.count("*").alias("rows"), F.sum("n").alias("sum"))
+        .collect()
+    }
+    total = sum(r.sum for (k, _), r in sizes.items() if k == "pairs_total")
+    rows = lambda k: [sizes[k, i]["rows"] if (k, i) in sizes else 0 for i in (2, 3, 4, 5)]
+    # Of the different pairs, those not in the table were seen once; so were words not behind several others.
+    pair_off = discounts(total - sum(rows("pairs")), *rows("pairs")[:3])
+    single_words = total - sum(r.sum for (k, _), r in sizes.items() if k == "words")
+    word_off = discounts(single_words, *rows("words")[:3])
+
+    def left(off: list[float]) -> Column:
+        return F.col("n") - F.when(F.col("n") == 2, off[1]).otherwise(off[2])
+
+    of_words = counts.filter("before is null and word is not null").select("word", "n", (left(word_off) / max(1, total)).alias("share"))
+    n_words = rows("words")
+    kept = sum(r.sum for (k, _), r in sizes.items() if k == "words") - n_words[0] * word_off[1] - sum(n_words[1:]) * word_off[2]
+    unknown = (1 - kept / max(1, total)) / (single_words + sum(n_words) + 1)
+
+    pairs = counts.filter("before is not null and word is not null").select("before", "word", "n", left(pair_off).alias("left"))
+    contexts = (
+        pairs.groupBy("before").agg(F.sum("left").alias("kept"))
+        .join(counts.filter("before is not null and word is null").select("before", F.col("n").alias("places")), "before")
+        .withColumn("passed_on", 1 - F.col("kept") / F.col("places"))
+    )
+    alone = F.col("passed_on") * (F.coalesce("share", F.lit(0.0)) + unknown)
+    weights = (
+        of_words.select(F.col("word").alias("key"), F.log((F.col("share") + unknown) / unknown).alias("weight"), "n")
+        .unionByName(contexts.select(F.bitwise_not("before").alias("key"), F.log("passed_on").alias("weight"), F.col("places").alias("n")))
+        .unionByName(
+            pairs.join(contexts.select("before", "places", "passed_on"), "before")
+            .join(of_words.select("word", "share"), "word", "left")
+            .select(F.expr(_PAIR_KEY).alias("key"), F.log((alone + F.col("left") / F.col("places")) / alone).alias("weight"), "n")
+        )
     )
-    counts = np.zeros(CLASSES**ORDER, np.int64)
-    counts[sums.column("sequence").to_numpy()] = sums.column("n").to_numpy()
-    model = kneser_ney(counts.reshape((CLASSES,) * ORDER)).reshape(-1)
-    return model, float((counts * model).sum() / max(1, counts.sum()))
+    return WordModel(_written(weights.select("key", F.col("weight").cast("float"), "n"), "word-weights"), float(np.log(unknown)))
 
 
-def score(docs: DataFrame, model: np.ndarray, mean: float) -> DataFrame:
-    """(doc_id, row_key, lang, log_perplexity) of every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _bit_table(weights: DataFrame) -> np.ndarray:
+    """One bit per possible value of a key's first 27 bits, in 2^21 numbers."""
+    cells = weights.groupBy(F.expr("shiftrightunsigned(key, 43)").alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 37) & 63 as int)))").alias("bits")
+    )
+    found, table = cells.toArrow(), np.zeros(1 << 21, np.uint64)
+    table[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return table
+
+
+def score(docs: DataFrame, model: WordModel) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text, lang): doc_id, row_key, lang, n_words and the log probability of its words."""
+    common = model.weights.orderBy(F.desc("n"), "key").limit(COMMON_KEYS).toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (_bit_table(model.weights), common.column("key").to_numpy(), np.append(common.column("weight").to_numpy(), 0))
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, keys, weights = shared.value
         for batch in batches:
-            scores = np.empty(batch.num_rows)
-            for first, code, starts, stops in _sequences(batch.column("text").to_pylist()):
-                sums = np.append(0.0, np.cumsum(shared.value[code], dtype=np.float64))
-                total, n = sums[stops] - sums[starts], stops - starts
-                scores[first : first + len(n)] = -(total + AVERAGE_STRETCH * mean) / (n + AVERAGE_STRETCH)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "row_key", "lang")), pa.array(scores)],
-                names=["doc_id", "row_key", "lang", "log_perplexity"],
-            )
+            for first, n_texts, hashes, text, later in _worded_texts(batch):
+                own = np.concatenate([hashes, ~hashes[later - 1], _pair_key(hashes[later - 1], hashes[later])])
+                place = np.concatenate([text, text[later], text[later]])
+                known = bits[own >> np.uint64(43)] >> (own >> np.uint64(37) & np.uint64(63)) & np.uint64(1) > 0
+                own, place = own[known].view(np.int64), place[known]
+                at = np.searchsorted(keys, own)
+                is_common = np.append(keys, 0)[at] == own
+                is_common &= at < len(keys)
+                sums = np.bincount(place[is_common], weights[at[is_common]], minlength=n_texts)
+                rare, of = own[~is_common], place[~is_common]
+                order = np.argsort(of, kind="stable")
+                ends = np.searchsorted(of[order], np.arange(n_texts + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(c).slice(first, n_texts) for c in ("doc_id", "row_key", "lang")),
+                        pa.array(np.bincount(text, minlength=n_texts)),
+                        pa.array(sums.astype(np.float64)),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[order])),
+                    ],
+                    names=["doc_id", "row_key", "lang", "n_words", "common", "rare"],
+                )
 
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -132,7 +192,11 @@ def score(docs: DataFrame, model: np.ndarray, mean: float) -> DataFrame:
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
         F.col("text").cast("string"),
     )
-    return texts.mapInArrow(run, "doc_id long, row_key long, lang string, log_perplexity double")
+    schema = "doc_id long, row_key long, lang string, n_words long, common double, rare array<long>"
+    found = _written(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "word-scores")
+    joined = found.select("row", F.explode("rare").alias("key")).join(model.weights, "key").groupBy("row").agg(F.sum("weight").alias("others"))
+    total = F.col("common") + F.coalesce("others", F.lit(0.0)) + F.col("n_words") * model.log_unknown
+    return found.drop("rare").join(joined, "row", "left").select("doc_id", "row_key", "lang", "n_words", total.alias("log_probability"))
 
 
 def _limit(values) -> Column:
@@ -152,9 +216,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
     counted = likely_matches(docs.select(F.col("doc_id").cast("long"), "text"), trusted, "doc_id").filter(~held_out)
-    scores = score(docs, *train(counted.join(trusted, "doc_id", "left_semi"))).checkpoint()
+    sums = score(docs, train(counted.join(trusted, "doc_id", "left_semi"))).checkpoint()
 
-    known = scores.filter(held_out).join(trusted, "doc_id", "left_semi")
+    known = sums.filter(held_out).join(trusted, "doc_id", "left_semi")
+    average = known.agg(F.sum("log_probability") / F.nullif(F.sum("n_words"), F.lit(0))).first()[0] or 0.0
+    perplexity = -(F.col("log_probability") + AVERAGE_STRETCH * average) / (F.col("n_words") + AVERAGE_STRETCH)
+    scores, known = (t.withColumn("log_perplexity", perplexity) for t in (sums, known))
     limits = known.groupBy("lang").agg(_limit("log_perplexity").alias("own_limit"), F.count("*").alias("n")).filter(F.col("n") >= MIN_LANGUAGE_TEXTS)
     general = known.agg(_limit("log_perplexity")).first()[0]
     limit = F.coalesce("own_limit", F.lit(general).cast("double"))

@@ -1,6 +1,8 @@
 """Line removal, tokens, chat formatting, decontamination and the quality model."""
 
 import os
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -85,9 +87,10 @@ def test_changed_numbers_names_and_units_still_leak(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
-def test_quality_model_keeps_good_held_out_text(spark, sf001):
-    labels = spark.read.parquet(f"{sf001}/labels.parquet")
-    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+def test_quality_model_keeps_good_held_out_text(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"  # a model of words needs more text than the smaller tables hold
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     # Only even labels are known to the model; odd ones measure it.
     verdict = quality_model.judge_quality(docs, labels.filter("doc_id % 2 = 0"))
     rates = {r.quality: r.kept for r in verdict.join(labels.filter("doc_id % 2 = 1"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
@@ -95,9 +98,39 @@ def test_quality_model_keeps_good_held_out_text(spark, sf001):
     assert quality_model.judge_quality(docs, labels.limit(0)).filter("not kept").count() == 0
 
 
-def test_probabilities_sum_to_one():
-    counts = np.random.default_rng(2).poisson(0.4, (quality_model.CLASSES,) * 3)
-    assert np.allclose(np.exp(quality_model.kneser_ney(counts)).sum(axis=-1), 1, atol=1e-4)
+def test_word_scores_equal_the_textbook_formula(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(list("aaabbcdefghijklm"), 30)) for _ in range(20)]
+    counts = Counter(p for t in texts for p in pairwise(t.split()))
+    before, contexts = Counter(), Counter(w for _, w in counts)
+    for (v, _), n in counts.items():
+        before[v] += n
+
+    def off(table):
+        return dict(enumerate(quality_model.discounts(*(list(table.values()).count(k) for k in (1, 2, 3, 4))), 1))
+
+    pair_off, word_off = off(counts), off(contexts)
+    left = {w: n - word_off[min(n, 3)] for w, n in contexts.items()}
+    spread = (1 - sum(left.values()) / len(counts)) / (len(contexts) + 1)
+
+    def probability(w, v=None):
+        alone = left.get(w, 0) / len(counts) + spread
+        if not before[v]:
+            return alone
+        own = {x: n - pair_off[min(n, 3)] for (u, x), n in counts.items() if u == v}
+        return own.get(w, 0) / before[v] + (1 - sum(own.values()) / before[v]) * alone
+
+    assert np.isclose(sum(probability(w, "a") for w in [*contexts, "new"]), 1)
+    asked = [*texts[:3], "a b unknown c a", "zzz", "", None]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(asked)], "doc_id long, text string, lang string")
+    model = quality_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    for common in (5, 1000):  # most weights joined, then all of them sent along
+        monkeypatch.setattr(quality_model, "COMMON_KEYS", common)
+        found = {r.doc_id: r.log_probability for r in quality_model.score(docs, model).collect()}
+        for i, text in enumerate(asked):
+            ws = (text or "").split()
+            want = sum(np.log(probability(w, v)) for v, w in zip([None, *ws], ws))
+            assert np.isclose(found[i], want, atol=1e-4)
 
 
 def test_pipeline_runs_on_odd_rows(spark, odd):
