@@ -8,7 +8,8 @@ The log probability of a word w behind v is a sum of weights, each of which belo
 
     log p(w | v) = log(unknown) + weight(w) + weight(v as a context) + weight(v w)
 
-A key without an entry weighs nothing. Pairs and words seen in one place only are discounted in full and need no entry, so a text's
+Words are hashed to 32 bits. A pair's key holds both numbers, that of a word alone or of a context alone has zeros for the other
+one. A key without an entry weighs nothing. Pairs and words seen in one place only are discounted in full and need no entry, so a text's
 score is the sum over the keys that it shares with the table.
 
 A text is kept if its perplexity is at most a limit of its language. The limit lies above a high quantile of
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm import words
-from shelfrank.llm.filters import likely_matches
+from shelfrank.operators.skew import join_bounded
 from shelfrank.sources.store import ensure_checkpoint_dir, shared_dir
 
 # One trusted text in this many is left out of the counts and sets the limits.
@@ -49,40 +50,45 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return before ^ (word << np.uint64(1) | word >> np.uint64(63))
+_WORD, _BEFORE = 0xFFFFFFFF, -0x100000000  # the bits of a key that hold a word and the word before it
 
 
-_PAIR_KEY = "before ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))"
+def _in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set; _bit_table() sets them."""
+    slot = (keys ^ keys >> np.uint64(35)) & np.uint64((1 << 27) - 1)
+    return table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
 
 
 def _worded_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first text, number of texts, word hashes, text of each word, places of words that follow another) by block."""
+    """(first text, number of texts, word numbers, text of each word, places of words that follow another) by block."""
     for first, block, offsets in words.grouped_texts(batch.column("text").to_pylist()):
         starts, hashes = words.word_hashes(block, words.EXACT)
         text = np.searchsorted(offsets, starts, side="right") - 1
-        yield first, len(offsets), hashes, text, 1 + np.flatnonzero(text[1:] == text[:-1])
+        yield first, len(offsets), np.maximum(hashes >> np.uint64(32), 1), text, 1 + np.flatnonzero(text[1:] == text[:-1])
+
+
+def _pair_keys(numbers: np.ndarray, later: np.ndarray) -> np.ndarray:
+    return numbers[later - 1] << np.uint64(32) | numbers[later]
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, hashes, _, later in _worded_texts(batch):
-            columns = [pa.array(hashes[at].view(np.int64)) for at in (later - 1, later)]
-            yield pa.RecordBatch.from_arrays(columns, names=["before", "word"])
+        for _, _, numbers, _, later in _worded_texts(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(numbers, later).view(np.int64))], names=["key"])
 
 
 def count_pairs(texts: DataFrame) -> DataFrame:
-    """Counts of two or more in the column ``text``: (before, word, n).
+    """Counts of two or more in the column ``text``: (key, n).
 
-    Rows with both words count a pair. With ``word`` alone they count the different words before it, with ``before``
-    alone its places before another word, and with neither the different pairs.
+    The key of a pair has its number of places, that of a word the number of different words before it, that of a context its
+    number of places before a word. Key 0 has the number of different pairs.
     """
-    pairs = texts.select(F.col("text").cast("string")).mapInArrow(_pairs, "before long, word long").groupBy("before", "word").agg(F.count("*").alias("n"))
-    none, one = F.lit(None).cast("long"), F.lit(1).cast("long")
-    rows = [("before", "word", "n"), (none, "word", one), ("before", none, "n"), (none, none, one)]
-    structs = [F.struct(*(F.col(x).alias(c) if isinstance(x, str) else x.alias(c) for x, c in zip(row, ("before", "word", "n"), strict=True))) for row in rows]
-    parts = F.inline(F.when(F.col("n") > 1, F.array(*structs)).otherwise(F.array(*structs[1:])))
-    return pairs.select(parts.alias("before", "word", "n")).groupBy("before", "word").agg(F.sum("n").alias("n")).filter("n > 1")
+    pairs = texts.select(F.col("text").cast("string")).mapInArrow(_pairs, "key long").groupBy("key").agg(F.count("*").alias("n"))
+    word, before = F.col("key").bitwiseAND(F.lit(_WORD)), F.col("key").bitwiseAND(F.lit(_BEFORE))
+    one = F.lit(1).cast("long")
+    rows = [F.struct(key.alias("key"), n.alias("n")) for key, n in ((F.col("key"), F.col("n")), (word, one), (before, F.col("n")), (F.lit(0).cast("long"), one))]
+    parts = F.inline(F.when(F.col("n") > 1, F.array(*rows)).otherwise(F.array(*rows[1:])))
+    return pairs.select(parts).groupBy("key").agg(F.sum("n").alias("n")).filter("n > 1")
 
 
 def discounts(n_once: float, n_twice: float, n_thrice: float, n_four_times: float) -> list[float]:
@@ -101,11 +107,14 @@ class WordModel:
 
 def train(texts: DataFrame) -> WordModel:
     """Fit the model to the column ``text``."""
-    counts = _written(count_pairs(texts), "word-pairs")
-    kind = F.when(F.col("word").isNull(), "pairs_total").when(F.col("before").isNull(), "words").otherwise("pairs")
+    counts = _written(
+        count_pairs(texts).select("key", F.col("key").bitwiseAND(F.lit(_BEFORE)).alias("before"), F.col("key").bitwiseAND(F.lit(_WORD)).alias("word"), "n"),
+        "word-pairs",
+    )
+    kind = F.when(F.col("key") == 0, "pairs_total").when(F.col("before") == 0, "words").otherwise("pairs")
     sizes = {
         (r.kind, r.size): r
-        for r in counts.filter("word is not null or before is null")
+        for r in counts.filter("word <> 0 or before = 0")
         .groupBy(kind.alias("kind"), F.least("n", F.lit(5)).alias("size"))
         .agg(F.count("*").alias("rows"), F.sum("n").alias("sum"))
         .collect()
@@ -120,35 +129,34 @@ def train(texts: DataFrame) -> WordModel:
     def left(off: list[float]) -> Column:
         return F.col("n") - F.when(F.col("n") == 2, off[1]).otherwise(off[2])
 
-    of_words = counts.filter("before is null and word is not null").select("word", "n", (left(word_off) / max(1, total)).alias("share"))
+    of_words = counts.filter("before = 0 and word <> 0").select("word", "n", (left(word_off) / max(1, total)).alias("share"))
     n_words = rows("words")
     kept = sum(r.sum for (k, _), r in sizes.items() if k == "words") - n_words[0] * word_off[1] - sum(n_words[1:]) * word_off[2]
     unknown = (1 - kept / max(1, total)) / (single_words + sum(n_words) + 1)
 
-    pairs = counts.filter("before is not null and word is not null").select("before", "word", "n", left(pair_off).alias("left"))
+    pairs = counts.filter("before <> 0 and word <> 0").select("key", "before", "word", "n", left(pair_off).alias("left"))
     contexts = (
         pairs.groupBy("before").agg(F.sum("left").alias("kept"))
-        .join(counts.filter("before is not null and word is null").select("before", F.col("n").alias("places")), "before")
+        .join(counts.filter("before <> 0 and word = 0").select("before", F.col("n").alias("places")), "before")
         .withColumn("passed_on", 1 - F.col("kept") / F.col("places"))
     )
     alone = F.col("passed_on") * (F.coalesce("share", F.lit(0.0)) + unknown)
     weights = (
         of_words.select(F.col("word").alias("key"), F.log((F.col("share") + unknown) / unknown).alias("weight"), "n")
-        .unionByName(contexts.select(F.bitwise_not("before").alias("key"), F.log("passed_on").alias("weight"), F.col("places").alias("n")))
+        .unionByName(contexts.select(F.col("before").alias("key"), F.log("passed_on").alias("weight"), F.col("places").alias("n")))
         .unionByName(
             pairs.join(contexts.select("before", "places", "passed_on"), "before")
             .join(of_words.select("word", "share"), "word", "left")
-            .select(F.expr(_PAIR_KEY).alias("key"), F.log((alone + F.col("left") / F.col("places")) / alone).alias("weight"), "n")
+            .select("key", F.log((alone + F.col("left") / F.col("places")) / alone).alias("weight"), "n")
         )
     )
     return WordModel(_written(weights.select("key", F.col("weight").cast("float"), "n"), "word-weights"), float(np.log(unknown)))
 
 
 def _bit_table(weights: DataFrame) -> np.ndarray:
-    """One bit per possible value of a key's first 27 bits, in 2^21 numbers."""
-    cells = weights.groupBy(F.expr("shiftrightunsigned(key, 43)").alias("cell")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(shiftrightunsigned(key, 37) & 63 as int)))").alias("bits")
-    )
+    """One bit for each of 2^27 groups of keys, in 2^21 numbers."""
+    slot = "((key ^ shiftrightunsigned(key, 35)) & 134217727)"
+    cells = weights.groupBy(F.expr(f"shiftright({slot}, 6)").alias("cell")).agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} & 63 as int)))").alias("bits"))
     found, table = cells.toArrow(), np.zeros(1 << 21, np.uint64)
     table[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return table
@@ -164,10 +172,10 @@ def score(docs: DataFrame, model: WordModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, keys, weights = shared.value
         for batch in batches:
-            for first, n_texts, hashes, text, later in _worded_texts(batch):
-                own = np.concatenate([hashes, ~hashes[later - 1], _pair_key(hashes[later - 1], hashes[later])])
+            for first, n_texts, numbers, text, later in _worded_texts(batch):
+                own = np.concatenate([numbers, numbers[later - 1] << np.uint64(32), _pair_keys(numbers, later)])
                 place = np.concatenate([text, text[later], text[later]])
-                known = bits[own >> np.uint64(43)] >> (own >> np.uint64(37) & np.uint64(63)) & np.uint64(1) > 0
+                known = _in_table(own, bits)
                 own, place = own[known].view(np.int64), place[known]
                 at = np.searchsorted(keys, own)
                 is_common = np.append(keys, 0)[at] == own
@@ -215,8 +223,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     trusted = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    counted = likely_matches(docs.select(F.col("doc_id").cast("long"), "text"), trusted, "doc_id").filter(~held_out)
-    sums = score(docs, train(counted.join(trusted, "doc_id", "left_semi"))).checkpoint()
+    counted = join_bounded(docs.select(F.col("doc_id").cast("long"), "text").filter(~held_out), trusted, ["doc_id"], "left_semi")
+    sums = score(docs, train(counted)).checkpoint()
 
     known = sums.filter(held_out).join(trusted, "doc_id", "left_semi")
     average = known.agg(F.sum("log_probability") / F.nullif(F.sum("n_words"), F.lit(0))).first()[0] or 0.0
