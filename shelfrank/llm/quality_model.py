@@ -40,7 +40,7 @@ MARGIN = 1.5
 MIN_LANGUAGE_TEXTS = 30
 AVERAGE_STRETCH = 20
 # The most frequent keys, whose weights every scoring task holds. The rest of the table is joined.
-COMMON_KEYS = 500_000
+COMMON_KEYS = 2_000_000
 
 
 def _written(table: DataFrame, name: str) -> DataFrame:
@@ -162,49 +162,55 @@ def _bit_table(weights: DataFrame) -> np.ndarray:
     return table
 
 
+def _known_keys(table: tuple[np.ndarray, np.ndarray, np.ndarray], batch: pa.RecordBatch):
+    """(first text, words of each text, sum of its common weights, its other keys in the table, their texts) by block."""
+    bits, keys, weights = table
+    for first, n_texts, numbers, text, later in _worded_texts(batch):
+        own = np.concatenate([numbers, numbers[later - 1] << np.uint64(32), _pair_keys(numbers, later)])
+        place = np.concatenate([text, text[later], text[later]])
+        known = _in_table(own, bits)
+        own, place = own[known].view(np.int64), place[known]
+        at = np.searchsorted(keys, own)
+        common = (at < len(keys)) & (np.append(keys, 0)[at] == own)
+        sums = np.bincount(place[common], weights[at[common]], minlength=n_texts)
+        yield first, np.bincount(text, minlength=n_texts), sums, own[~common], place[~common]
+
+
 def score(docs: DataFrame, model: WordModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, lang): doc_id, row_key, lang, n_words and the log probability of its words."""
-    common = model.weights.orderBy(F.desc("n"), "key").limit(COMMON_KEYS).toArrow().sort_by("key")
+    common = model.weights.orderBy(F.desc("n"), "key").limit(COMMON_KEYS).select("key", "weight").toArrow().sort_by("key")
     shared = docs.sparkSession.sparkContext.broadcast(
         (_bit_table(model.weights), common.column("key").to_numpy(), np.append(common.column("weight").to_numpy(), 0))
     )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, keys, weights = shared.value
+    def common_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, n_texts, numbers, text, later in _worded_texts(batch):
-                own = np.concatenate([numbers, numbers[later - 1] << np.uint64(32), _pair_keys(numbers, later)])
-                place = np.concatenate([text, text[later], text[later]])
-                known = _in_table(own, bits)
-                own, place = own[known].view(np.int64), place[known]
-                at = np.searchsorted(keys, own)
-                is_common = np.append(keys, 0)[at] == own
-                is_common &= at < len(keys)
-                sums = np.bincount(place[is_common], weights[at[is_common]], minlength=n_texts)
-                rare, of = own[~is_common], place[~is_common]
-                order = np.argsort(of, kind="stable")
-                ends = np.searchsorted(of[order], np.arange(n_texts + 1)).astype(np.int32)
+            for first, n_words, sums, _, _ in _known_keys(shared.value, batch):
+                columns = [batch.column(c).slice(first, len(n_words)) for c in ("doc_id", "row_key", "lang")]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(c).slice(first, n_texts) for c in ("doc_id", "row_key", "lang")),
-                        pa.array(np.bincount(text, minlength=n_texts)),
-                        pa.array(sums.astype(np.float64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(rare[order])),
-                    ],
-                    names=["doc_id", "row_key", "lang", "n_words", "common", "rare"],
+                    [*columns, pa.array(n_words), pa.array(sums.astype(np.float64))], names=["doc_id", "row_key", "lang", "n_words", "common"]
                 )
 
+    def rare_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, _, keys, place in _known_keys(shared.value, batch):
+                yield pa.RecordBatch.from_arrays([batch.column("row_key").take(pa.array(place + first)), pa.array(keys)], names=["row_key", "key"])
+
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.xxhash64("doc_id", F.col("text").cast("string")).alias("row_key"),
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
         F.col("text").cast("string"),
     )
-    schema = "doc_id long, row_key long, lang string, n_words long, common double, rare array<long>"
-    found = _written(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "word-scores")
-    joined = found.select("row", F.explode("rare").alias("key")).join(model.weights, "key").groupBy("row").agg(F.sum("weight").alias("others"))
-    total = F.col("common") + F.coalesce("others", F.lit(0.0)) + F.col("n_words") * model.log_unknown
-    return found.drop("rare").join(joined, "row", "left").select("doc_id", "row_key", "lang", "n_words", total.alias("log_probability"))
+    found = texts.mapInArrow(common_part, "doc_id long, row_key long, lang string, n_words long, common double").checkpoint()
+    # Repeated rows share a row key, and with it the sum of their rare weights.
+    others = (
+        texts.select("row_key", "text").mapInArrow(rare_keys, "row_key long, key long")
+        .join(model.weights.select("key", "weight"), "key").groupBy("row_key").agg(F.sum("weight").alias("others"))
+        .join(found.groupBy("row_key").agg(F.count("*").alias("copies")), "row_key")
+    )
+    total = F.col("common") + F.coalesce(F.col("others") / F.col("copies"), F.lit(0.0)) + F.col("n_words") * model.log_unknown
+    return found.join(others, "row_key", "left").select("doc_id", "row_key", "lang", "n_words", total.alias("log_probability"))
 
 
 def _limit(values) -> Column:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfrank.llm import chat_format, decontamination, line_dedup, quality_model, token_codec
+from shelfrank.sources.store import shared_dir
 
 # All texts and chats here are made up for the tests.
 
@@ -122,7 +123,9 @@ def test_word_scores_equal_the_textbook_formula(spark, monkeypatch):
 
     assert np.isclose(sum(probability(w, "a") for w in [*contexts, "new"]), 1)
     asked = [*texts[:3], "a b unknown c a", "zzz", "", None]
-    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(asked)], "doc_id long, text string, lang string")
+    rows = [(i, t, "en") for i, t in enumerate(asked)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string")
+    spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     model = quality_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     for common in (5, 1000):  # most weights joined, then all of them sent along
         monkeypatch.setattr(quality_model, "COMMON_KEYS", common)
