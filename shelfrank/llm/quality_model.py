@@ -239,7 +239,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     limits = known.groupBy("lang").agg(_limit("log_perplexity").alias("own_limit"), F.count("*").alias("n")).filter(F.col("n") >= MIN_LANGUAGE_TEXTS)
     general = known.agg(_limit("log_perplexity")).first()[0]
     limit = F.coalesce("own_limit", F.lit(general).cast("double"))
-    return scores.join(limits, "lang", "left").select(
+    return join_bounded(scores, limits, ["lang"], "left").select(
         "doc_id", "row_key", "lang", "log_perplexity", limit.alias("limit"), F.coalesce(F.col("log_perplexity") <= limit, F.lit(True)).alias("kept")
     )
 
