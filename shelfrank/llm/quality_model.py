@@ -55,7 +55,7 @@ _WORD, _BEFORE = 0xFFFFFFFF, -0x100000000  # the bits of a key that hold a word
 
 def _in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Whether the bit of each key is set; _bit_table() sets them."""
-    slot = (keys ^ keys >> np.uint64(35)) & np.uint64((1 << 27) - 1)
+    slot = (keys ^ keys >> np.uint64(35)) & np.uint64(64 * len(table) - 1)
     return table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
 
 
@@ -154,10 +154,11 @@ def train(texts: DataFrame) -> WordModel:
 
 
 def _bit_table(weights: DataFrame) -> np.ndarray:
-    """One bit for each of 2^27 groups of keys, in 2^21 numbers."""
-    slot = "((key ^ shiftrightunsigned(key, 35)) & 134217727)"
+    """A filter of 32 to 64 bits a key, rounded to a power of two and at most 2^27 bits, in numbers of 64 bits each."""
+    n_bits = 1 << min(27, max(6, (32 * weights.count()).bit_length()))
+    slot = f"((key ^ shiftrightunsigned(key, 35)) & {n_bits - 1})"
     cells = weights.groupBy(F.expr(f"shiftright({slot}, 6)").alias("cell")).agg(F.expr(f"bit_or(shiftleft(1L, cast({slot} & 63 as int)))").alias("bits"))
-    found, table = cells.toArrow(), np.zeros(1 << 21, np.uint64)
+    found, table = cells.toArrow(), np.zeros(n_bits // 64, np.uint64)
     table[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return table
 
