@@ -25,7 +25,8 @@ WINDOW = 8
 MIN_LITERALS = 4
 # A leak has this many matching windows, and this share of the item's windows.
 MIN_WINDOWS, MIN_SHARE = 3, 0.3
-BIT_TABLE = 1 << 26
+# The filter of benchmark windows has at most 2^26 bits.
+FILTER_BITS = 26
 # Units of measurement that stand behind a number.
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l liter liters litre litres "
@@ -76,7 +77,7 @@ def _windows(bits: np.ndarray | None):
                 literals = np.convolve(values == 0, np.ones(WINDOW, np.int64), "valid") if len(window) else window
                 good = (text[: len(window)] == text[WINDOW - 1 :][: len(window)]) & (literals >= MIN_LITERALS)
                 if bits is not None:
-                    slot = (window >> np.uint64(38)).astype(np.int64)
+                    slot = (window >> np.uint64(65 - (8 * len(bits)).bit_length())).astype(np.int64)
                     good &= (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
                 at = np.flatnonzero(good)
                 if not len(at):
@@ -100,9 +101,11 @@ _SCHEMA = "id long, at long, window long, slots array<long>"
 
 
 def _bit_table(windows: DataFrame) -> np.ndarray:
-    """One bit per possible value of a window's first 26 bits; at most BIT_TABLE numbers reach the driver."""
-    slots = windows.select(F.shiftrightunsigned("window", 38).alias("slot")).distinct().toArrow().column("slot").to_numpy()
-    bits = np.zeros(BIT_TABLE // 8, np.uint8)
+    """One bit per possible value of a window's first bits, 64 to 128 bits for each window found; at most 2^FILTER_BITS numbers reach the driver."""
+    slots = windows.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("slot")).distinct().toArrow().column("slot").to_numpy()
+    width = min(FILTER_BITS, max(10, (64 * len(slots)).bit_length()))
+    slots = slots >> (FILTER_BITS - width)
+    bits = np.zeros((1 << width) // 8, np.uint8)
     np.bitwise_or.at(bits, slots >> 3, np.uint8(1) << (slots & 7).astype(np.uint8))
     return bits
 
