@@ -3,7 +3,8 @@
 The counts catch short and repetitive texts. Beyond them, two histograms of each text are compared with references of
 its language: how often each class of character occurs, and how often the language's most common words
 do. The measure is the Jensen-Shannon distance. References are summed over all texts; short texts
-are not compared, since their histograms say little.
+are not compared, since their histograms say little. How far is too far also follows from the texts: the
+limits are quantiles of the distances within each language.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm import words
+from shelfrank.sources.store import ensure_checkpoint_dir
 
 MIN_TEXT_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -26,7 +28,8 @@ SYMBOLS = "#*$%&|<>"
 COMMON_WORDS, MIN_SHARE = 30, 0.002
 # Guards: characters and words that a text needs before its histograms are compared.
 MIN_CHARACTERS, MIN_COMPARED_WORDS = 200, 50
-MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.6
+# Of a language's texts that pass the counts, those with a distance beyond this quantile are rejected.
+DISTANCE_QUANTILE = 0.95
 # Languages with a reference of their own, most texts first; the limit bounds the broadcast references.
 MAX_LANGUAGES = 1000
 
@@ -134,8 +137,10 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, the two distances
     (null where a guard or a missing reference prevents the comparison) and kept. A missing text has no
-    words. A missing language is one of its own. Repeated rows return repeated rows.
+    words. A missing language is one of its own. Repeated rows return repeated rows. A language with fewer than 20 texts
+    loses none to its distances.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.col("text").cast("string")
     )
@@ -168,8 +173,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
                 by_class[rows][characters.sum(axis=1) < MIN_CHARACTERS] = np.nan
             by_word[n_words < MIN_COMPARED_WORDS] = np.nan
             failed = (n_words < MIN_TEXT_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-            far = (by_class > MAX_CHARACTER_DISTANCE) | (by_word > MAX_WORD_DISTANCE)
             columns = {
+                "lang": batch.column("lang"),
                 "doc_id": batch.column("doc_id"),
                 "n_words": pa.array(n_words),
                 "word_chars": pa.array([len(t) - sum(map(t.count, spaces)) for t in strings], pa.int64()),
@@ -179,15 +184,23 @@ def apply_rules(docs: DataFrame) -> DataFrame:
                 "base_failed": pa.array(failed),
                 "character_distance": pa.array(by_class, from_pandas=True),
                 "word_distance": pa.array(by_word, from_pandas=True),
-                "kept": pa.array(~failed & ~far),
             }
             yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    return texts.mapInArrow(
+    measured = texts.mapInArrow(
         run,
-        "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "base_failed boolean, character_distance double, word_distance double, kept boolean",
-    )
+        "lang string, doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+        "base_failed boolean, character_distance double, word_distance double",
+    ).checkpoint()  # read twice: for the limits and for the verdict
+    distances = ("character_distance", "word_distance")
+    limits = (
+        measured.filter(~F.col("base_failed") & F.coalesce(*distances).isNotNull())
+        .groupBy("lang")
+        .agg(*(F.percentile_approx(c, DISTANCE_QUANTILE).alias(f"{c}_limit") for c in distances))
+    )  # at most MAX_LANGUAGES rows, as other languages have no distances
+    far = [F.coalesce(F.col(c) > F.col(f"{c}_limit"), F.lit(False)) for c in distances]
+    kept = ~F.col("base_failed") & ~far[0] & ~far[1]
+    return measured.join(F.broadcast(limits), "lang", "left").withColumn("kept", kept).drop("lang", *(f"{c}_limit" for c in distances))
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelfrank.llm import jaccard_join, license_scan, personal_data, sharding, text_rules
@@ -60,8 +61,6 @@ def test_near_duplicates_equal_all_pairs(docs):
 
 
 def test_links_in_group_span_the_same_components_as_all_pairs():
-    import numpy as np
-
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 60, 300).astype(np.uint64)
     sets = [np.unique(np.concatenate([rng.choice(base, 280, replace=False), rng.integers(0, 1 << 60, k).astype(np.uint64)])) for k in range(0, 120, 2)]
@@ -130,6 +129,16 @@ def test_rule_counts_equal_plain_counts(docs):
         assert row.base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
 
 
+def test_long_text_without_common_words_is_rejected(spark):
+    rng = np.random.default_rng(4)
+    common, rare = ([a + b + c for a in first for b in "aeiou" for c in "lnrst"] for first in ("bd", "fgkmpvwz"))
+    rows = [(i, " ".join(np.where(rng.random(150) < 0.4, rng.choice(common[:30], 150), rng.choice(rare, 150))), "en") for i in range(60)]
+    rows.append((60, " ".join(rng.choice(rare, 150)), "en"))
+    found = by_id(text_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert not found[60].base_failed and not found[60].kept
+    assert sum(r.kept for r in found.values()) >= 54
+
+
 def test_every_shard_fits_or_is_one_document(spark):
     rows = [(1, "x" * 100)] * 300 + [(i, "y" * (i % 40)) for i in range(200)] + [(9999, "z" * 5000), (None, None)]
     shards = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 1000).toPandas()
