@@ -105,6 +105,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out + np.uint64(width))
 
 
+def span_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Like ``window_hashes`` with other values, in a time that does not grow with ``width``."""
+    n = len(hashes) - width + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(hashes * _powers(_BASE, len(hashes))))
+    return mix((sums[width:] - sums[:n]) * _powers(_INVERSE, n) + np.uint64(width))
+
+
 def grouped_texts(texts: Iterable[str | None], size: int = PIECE_BYTES) -> Iterator[tuple[int, bytes, np.ndarray]]:
     """Join neighbouring texts into line-separated blocks of about ``size`` bytes.
 

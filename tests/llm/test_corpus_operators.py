@@ -88,6 +88,15 @@ def test_changed_numbers_names_and_units_still_leak(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_items_of_placeholders_are_found_as_copies(spark):
+    items = [(1, "What is the capital of France?"), (2, "12 Ann 13 Bob 14 Carl 15"), (3, "A " + "12 kg Ann, " * 9), (4, " ?")]
+    texts = ["Now: what is the capital of France? It is Paris.", "What is the capital of Spain?", "See 11 12 Ann 13 Bob 14 Carl 15 16", "So a " + "12 kg Ann " * 10, "? !"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(0, 1, False), (2, 2, False), (3, 3, False)}
+    assert len(found) == 3
+
+
 def test_quality_model_keeps_good_held_out_text(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"  # a model of words needs more text than the smaller tables hold
     labels = spark.read.parquet(f"{folder}/labels.parquet")
