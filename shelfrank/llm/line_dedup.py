@@ -23,8 +23,9 @@ from pyspark.sql import types as T
 from shelfrank.llm import words
 
 LINES = 3
-# Windows of fewer words are too common to tell a repeated passage.
-MIN_WORDS = 8
+# A repeated passage of fewer words and fewer bytes stays, as such passages are common. The bytes count for scripts without
+# spaces between words and for lists of long words.
+MIN_WORDS, MIN_BYTES = 8, 40
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -49,13 +50,12 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, keys = batch.column("doc_id"), batch.column("row_key").to_numpy()
         for first, block, offsets in words.grouped_texts(batch.column("text").to_pylist()):
-            _, size, line_hash, cuts = wrapped_lines(block, offsets)
+            _, _, line_hash, cuts = wrapped_lines(block, offsets)
             window = words.window_hashes(line_hash, LINES)
             if not len(window):
                 continue
             text = np.repeat(np.arange(len(offsets)), np.diff(cuts))
-            total = np.convolve(size, np.ones(LINES, np.int64), "valid")
-            at = np.flatnonzero((text[: len(window)] == text[LINES - 1 :]) & (total >= MIN_WORDS))
+            at = np.flatnonzero(text[: len(window)] == text[LINES - 1 :])
             text = text[at]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -68,28 +68,26 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def without_lines(text: str, removed: np.ndarray) -> str:
-    """``text`` without the given lines; the space behind a line goes with it."""
+def without_passages(text: str, windows: np.ndarray) -> tuple[str, int]:
+    """``text`` without the passages that the given windows cover together, and the number of lines removed. The space
+    behind a line goes with it; short passages stay."""
     block = text.encode("utf-8", "surrogatepass")
-    starts, _, _, _ = wrapped_lines(block, np.array([0]))
+    starts, size, _, _ = wrapped_lines(block, np.array([0]))
     bounds = np.append(starts, len(block))
     bounds[0] = 0
-    return b"".join(block[bounds[i] : bounds[i + 1]] for i in np.setdiff1d(np.arange(len(starts)), removed)).decode(
-        "utf-8", "surrogatepass"
-    )
-
-
-def _removed_lines(windows) -> np.ndarray:
-    """Lines that the given windows cover."""
-    return np.unique(np.asarray(windows)[:, None] + np.arange(LINES))
+    covered = np.unique(np.asarray(windows)[:, None] + np.arange(LINES))
+    passages = np.split(covered, np.flatnonzero(np.diff(covered) > 1) + 1)
+    removed = [p for p in passages if size[p].sum() >= MIN_WORDS or bounds[p[-1] + 1] - bounds[p[0]] >= MIN_BYTES]
+    if not removed:
+        return text, 0
+    lines = np.concatenate(removed)
+    left = b"".join(block[bounds[i] : bounds[i + 1]] for i in np.setdiff1d(np.arange(len(starts)), lines))
+    return left.decode("utf-8", "surrogatepass"), len(lines)
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]))
 def _rewrite(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
-    out = []
-    for text, at in zip(texts, windows, strict=True):
-        lines = _removed_lines(at) if at is not None else ()
-        out.append((without_lines(text, lines) if len(lines) else None, len(lines)))
+    out = [(None, 0) if at is None else without_passages(text, at) for text, at in zip(texts, windows, strict=True)]
     return pd.DataFrame(out, columns=["text", "n_removed"])
 
 

@@ -28,6 +28,14 @@ def test_repeated_passage_stays_in_its_first_document_only(spark):
     assert texts[2].startswith("Second text begins here.") and texts[2].endswith("It ends so.")
 
 
+def test_repeated_lists_of_short_lines_are_removed(spark):
+    menu = "\n".join("Home News Sport Maps Help Jobs Shop Login Terms Press".split())
+    chinese = "今天天气很好我们去公园散步\n他在图书馆里读了一整天的书\n晚饭以后大家一起看了电影"
+    rows = [(1, f"{menu}\nfirst"), (2, f"second\n{menu}"), (3, chinese), (4, f"{chinese}\n完"), (5, "a\nb\nc\nfive"), (6, "a\nb\nc\nsix")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows) | {2: "second\n", 4: "完"}
+
+
 @pytest.fixture(scope="module")
 def codec():
     return token_codec.Codec(token_codec.load_vocabulary())
