@@ -5,8 +5,9 @@ first occurrence stays (smallest doc_id, then position); the later ones are remo
 overlapping windows take out a whole passage and keep a line that only shares its neighbours.
 
 Prose often keeps a whole passage in one physical line. Such lines are wrapped at places that depend on
-their words only: after a sentence end and after every word whose hash falls in a fixed sixteenth. A passage is
-therefore wrapped alike wherever it stands.
+their words only: after a sentence end, and within a sentence after the word with the smallest hash of every run of
+eight. No wrapped line is longer than that, and a word's place among its seven neighbours on either side
+decides. Any shared passage of 50 words therefore holds a whole window that is wrapped alike wherever it stands.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LINES = 3
 # A repeated passage of fewer words and fewer bytes stays, as such passages are common. The bytes count for scripts without
 # spaces between words and for lists of long words.
 MIN_WORDS, MIN_BYTES = 8, 40
+# Longest wrapped line in words. A passage of 6 * MAX_LINE words holds a whole window.
+MAX_LINE = 8
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -37,8 +40,13 @@ def wrapped_lines(block: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         return starts, starts, hashes, np.zeros(len(offsets) + 1, np.int64)
     raw = np.frombuffer(block, np.uint8)
     feeds = np.cumsum(raw == 10)[starts]
-    ends_here = _SENTENCE_END[raw[words.word_stops(block, words.EXACT)]] | (hashes >> np.uint64(60) == 0)
+    ends_here = _SENTENCE_END[raw[words.word_stops(block, words.EXACT)]]
     begins = np.append(True, ends_here[:-1] | (feeds[1:] > feeds[:-1]))  # texts are separated by line feeds
+    if len(hashes) >= MAX_LINE:
+        sentence = np.cumsum(begins)
+        runs = np.flatnonzero(sentence[: 1 - MAX_LINE] == sentence[MAX_LINE - 1 :])
+        smallest = runs + np.lib.stride_tricks.sliding_window_view(hashes, MAX_LINE)[runs].argmin(axis=1)
+        begins[smallest[smallest + 1 < len(begins)] + 1] = True
     first = np.flatnonzero(begins)
     size = np.diff(np.append(first, len(starts)))
     place = np.arange(len(starts)) - np.repeat(first, size)

@@ -36,6 +36,17 @@ def test_repeated_lists_of_short_lines_are_removed(spark):
     assert {r.doc_id: r.text for r in found} == dict(rows) | {2: "second\n", 4: "完"}
 
 
+def test_every_passage_of_fifty_words_within_a_line_is_found(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(200):
+        passage = rng.integers(0, 1 << 40, 50)
+        rows += [(2 * i + k, " ".join(f"w{n}" for n in [*rng.integers(0, 1 << 40, 30), *passage, *rng.integers(0, 1 << 40, 30)])) for k in (0, 1)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all((r.n_removed_lines or 0) >= 3 * (r.doc_id % 2) for r in found)
+    assert all(r.text == rows[r.doc_id][1] for r in found if r.doc_id % 2 == 0)
+
+
 @pytest.fixture(scope="module")
 def codec():
     return token_codec.Codec(token_codec.load_vocabulary())
