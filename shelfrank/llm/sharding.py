@@ -11,12 +11,13 @@ so that repeated ids can be split as well.
 from __future__ import annotations
 
 import math
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.sources.store import ensure_checkpoint_dir
+from shelfrank.sources.store import ensure_checkpoint_dir, shared_dir
 
 SHARD_BYTES = 8 << 20
 HASH_BITS = 64
@@ -48,21 +49,31 @@ def _buckets(cells: DataFrame, bits: int, limit: int) -> DataFrame:
     )
 
 
+def _line_bytes():
+    """Bytes of a row's JSON line, with its line feed."""
+    return (F.octet_length(F.to_json(F.struct("doc_id", "text"))) + 1).cast("long")
+
+
+def _hash():
+    high = F.shiftleft(F.shiftrightunsigned(F.xxhash64("doc_id"), 32), 32)
+    return high.bitwiseOR(F.shiftrightunsigned(F.xxhash64("place"), 32))
+
+
 def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Shard of every row of ``docs`` (doc_id, text; other columns are ignored).
 
-    Returns doc_id, n_bytes (UTF-8 length, 0 for a missing text), shard (the hash bits of its bucket), depth (their
+    Returns doc_id, n_bytes (of its JSON line), shard (the hash bits of its bucket), depth (their
     number) and shard_bytes. Every shard holds at most ``shard_bytes`` unless it is a single
     larger document. Repeated rows are dealt out like different documents. An empty table has no shards.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    high = F.shiftleft(F.shiftrightunsigned(F.xxhash64("doc_id"), 32), 32)
-    rest = (
-        docs.select("doc_id", F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"))
-        .withColumn("place", F.monotonically_increasing_id())
-        .checkpoint()  # fixes each row's place
-        .select("doc_id", "n_bytes", high.bitwiseOR(F.shiftrightunsigned(F.xxhash64("place"), 32)).alias("hash"))
-    )
+    placed = docs.select("doc_id", F.col("text").cast("string").alias("text")).select("doc_id", _line_bytes().alias("n_bytes"))
+    fixed = placed.withColumn("place", F.monotonically_increasing_id()).checkpoint()  # fixes each row's place
+    return _deal(fixed.select("doc_id", "n_bytes", _hash().alias("hash")), shard_bytes)
+
+
+def _deal(rest: DataFrame, shard_bytes: int) -> DataFrame:
+    """Shards of rows (doc_id, n_bytes, hash)."""
     done, used = [], 0
     while True:
         total = rest.agg(F.sum("n_bytes")).first()[0]
@@ -92,11 +103,43 @@ def assign_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> None:
-    """Write (doc_id, text) as one folder of JSON lines per shard under a new folder ``path``."""
-    shards = assign_shards(docs, shard_bytes).select("doc_id", "shard").distinct()
-    docs.select("doc_id", "text").join(shards, "doc_id").repartition("shard").write.partitionBy("shard").json(path)
+    """Write (doc_id, text) as one folder of compressed JSON lines per shard under a new folder ``path``.
+
+    A folder is named shard=b and the hash bits of its bucket. Every row is written once, also those without an id or with a
+    repeated one. The limit holds for the lines before compression.
+    """
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    held = f"{shared_dir(spark)}/shard-rows-{uuid.uuid4().hex}"
+    # Written first, as each row's place must stay the same.
+    docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("place", F.monotonically_increasing_id()).write.parquet(held)
+    rows = spark.read.parquet(held).withColumn("hash", _hash())
+    shards = _deal(rows.select("doc_id", _line_bytes().alias("n_bytes"), "hash"), shard_bytes).select("shard", "depth").distinct().checkpoint()
+    depths = [r.depth for r in shards.select("depth").distinct().collect()] or [0]  # at most HASH_BITS + 1
+    # No shard's bits begin another's, so a row's hash meets exactly one.
+    bits = F.lpad(F.bin("hash"), HASH_BITS, "0")
+    dealt = (
+        rows.withColumn("depth", F.explode(F.array(*map(F.lit, depths))))
+        .withColumn("shard", F.substring(bits, F.lit(1), F.col("depth")))
+        .join(F.broadcast(shards), ["depth", "shard"])
+        .select("doc_id", "text", F.concat(F.lit("b"), "shard").alias("shard"))
+    )
+    dealt.repartition("shard").write.partitionBy("shard").json(path, compression="gzip")
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of written shards: doc_id, n_bytes (of the line), shard (hash bits), depth (their number) and shard_bytes."""
+    lines = spark.read.schema("value string, shard string").text(path).select(
+        F.from_json("value", "doc_id long").doc_id.alias("doc_id"),
+        (F.octet_length("value") + 1).cast("long").alias("n_bytes"),
+        F.expr("substring(shard, 2)").alias("shard"),
+    )
+    sizes = lines.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return lines.join(F.broadcast(sizes), "shard").select("doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard of every document of the ``documents`` table."""
-    return assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Write the ``documents`` table as shards to the shared folder of the cluster and return their rows."""
+    path = f"{shared_dir(spark)}/shards-{uuid.uuid4().hex}"
+    write_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+    return read_shards(spark, path)

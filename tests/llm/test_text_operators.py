@@ -147,3 +147,15 @@ def test_every_shard_fits_or_is_one_document(spark):
     assert ((sizes["sum"] <= 1000) | (sizes["count"] == 1)).all()
     names = sorted(shards.shard.unique())
     assert not any(b.startswith(a) for a, b in zip(names, names[1:], strict=False))
+
+
+def test_written_shards_hold_every_row_once_within_the_limit(spark, tmp_path):
+    rows = [(1, "x\n" * 50)] * 60 + [(i, "y" * (i % 40)) for i in range(100)] + [(None, "no id"), (None, None), (7, "é" * 900)]
+    for limit in (1000, 1 << 20):
+        path = str(tmp_path / str(limit))
+        sharding.write_shards(spark.createDataFrame(rows, "doc_id long, text string"), path, limit)
+        written = spark.read.schema("doc_id long, text string").json(path).select("doc_id", "text").collect()
+        assert Counter(map(tuple, written)) == Counter(rows)
+        found = sharding.read_shards(spark, path).toPandas()
+        sizes = found.groupby("shard").n_bytes.agg(["sum", "count"])
+        assert len(found) == len(rows) and ((sizes["sum"] <= limit) | (sizes["count"] == 1)).all()
