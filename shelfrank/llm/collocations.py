@@ -8,8 +8,8 @@ Phrases are counted exactly, each language by itself:
 2. Counting. Phrases are counted in distinct chunks only, weighted by the chunk's number. A phrase counts where it
    begins among the chunk's own words; in the carried words it is left to the next chunk.
 3. A phrase is as frequent as the bar only if each of its words and word pairs is. So words are counted first, then
-   pairs of frequent words, then the phrases made of frequent pairs. Frequent words and pairs are looked up in a bit
-   table that lets some others through and loses none; the last count, by text, is exact.
+   pairs of frequent words, then the phrases made of frequent pairs. These counts are by hash, and what they find is looked up in
+   bit tables that let some others through and lose none. The last count, of the few phrases left, is by text and exact.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ TOP = 2000
 # table lets more rare phrases through to the exact count, which drops them.
 BITS_PER_KEY = 32
 MAX_BITS = 1 << 30
+# Keys only tell which phrases may be frequent, so they are as short as a trillion different phrases allow.
+KEY_BITS = 40
 # Phrases are summed within a task over about this many words at a time.
 BLOCK_BYTES = 4 << 20
 BUCKETS = 64
@@ -95,7 +97,7 @@ class _Block:
     def keys(self, width: int) -> np.ndarray:
         """One key for each language and phrase of ``width`` words, by the phrase's first word."""
         hashes = words.window_hashes(self.hashes, width)
-        return words.mix(hashes ^ self.lang_hash[: len(hashes)])
+        return words.mix(hashes ^ self.lang_hash[: len(hashes)]) >> np.uint64(64 - KEY_BITS)
 
     def whole(self, width: int) -> np.ndarray:
         """Whether the ``width`` words from each word on stand in one piece."""
@@ -152,28 +154,40 @@ def _pair_counts(frequent_words):
 
 
 def _phrase_counts(frequent_words, frequent_pairs):
-    """lang, phrase, its number of words and count, of all phrases that consist of frequent words and pairs."""
+    """Counts of the phrases of three or more words that consist of frequent pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, one in _blocks(batches):
+            word = may_hold(frequent_words.value, one.keys(1))
+            pair = may_hold(frequent_pairs.value, one.keys(2)) & one.whole(2) & word[:-1] & word[1:]
+            good = pair
+            for width in range(3, MAX_WORDS + 1):
+                good = good[:-1] & pair[width - 2 :]
+                at = np.flatnonzero(good & one.own[: len(good)])
+                keys, _, n = _summed(one.keys(width)[at], one.weight[at])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    return run
+
+
+def _named_counts(*frequent):
+    """lang, phrase, its number of words and count, of phrases that may be frequent. ``frequent`` has the bit tables of words,
+    pairs and longer phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, one in _blocks(batches):
             langs = batch.column("lang").dictionary_encode().dictionary
             stops = words.word_stops(one.block, ALPHABET) + 1
-            word = may_hold(frequent_words.value, one.keys(1))
-            pair = may_hold(frequent_pairs.value, one.keys(2)) & one.whole(2) & word[:-1] & word[1:]
-            good = word
             for width in range(1, MAX_WORDS + 1):
-                if width > 1:
-                    n = max(0, len(word) - width + 1)
-                    good = good[:n] & pair[width - 2 :]
-                at = np.flatnonzero(good & one.own[: len(good)])
-                _, first, n = _summed(one.keys(width)[at], one.weight[at])
+                keys = one.keys(width)
+                at = np.flatnonzero(may_hold(frequent[min(width, 3) - 1].value, keys) & one.whole(width) & one.own[: len(keys)])
+                _, first, n = _summed(keys[at], one.weight[at])
                 at = at[first]
                 spans = zip(one.starts[at].tolist(), stops[at + width - 1].tolist(), strict=True)
-                texts = [b" ".join(one.block[a:b].split()) for a, b in spans]
                 yield pa.RecordBatch.from_arrays(
                     [
                         langs.take(pa.array(one.lang_row[at])),
-                        pa.array(texts, pa.binary()).cast(pa.string()),
+                        pa.array([b" ".join(one.block[a:b].split()) for a, b in spans], pa.binary()).cast(pa.string()),
                         pa.array(np.full(len(at), width, np.int32)),
                         pa.array(n),
                     ],
@@ -194,12 +208,16 @@ def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT) -> DataF
     """lang, phrase, n_words and f of every word and phrase of up to five words that occurs ``min_count`` times."""
     context = dictionary.sparkSession.sparkContext
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key").checkpoint()
+    def frequent(counter):
+        """Broadcast bit table of the keys that ``counter`` finds often enough."""
+        counts = dictionary.mapInArrow(counter, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return context.broadcast(bit_table(counts.filter(F.col("n") >= min_count).select("key").checkpoint()))
 
-    common_words = context.broadcast(bit_table(frequent(dictionary.mapInArrow(_word_counts, "key long, n long"))))
-    common_pairs = context.broadcast(bit_table(frequent(dictionary.mapInArrow(_pair_counts(common_words), "key long, n long"))))
-    counted = dictionary.mapInArrow(_phrase_counts(common_words, common_pairs), "lang string, phrase string, n_words int, f long")
+    common_words = frequent(_word_counts)
+    common_pairs = frequent(_pair_counts(common_words))
+    common_phrases = frequent(_phrase_counts(common_words, common_pairs))
+    counter = _named_counts(common_words, common_pairs, common_phrases)
+    counted = dictionary.mapInArrow(counter, "lang string, phrase string, n_words int, f long")
     return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f")).filter(F.col("f") >= min_count)
 
 
