@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.mllib.evaluation import RankingMetrics
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def test_ranking_metrics_equal_spark_ranking_metrics(spark, sf001):
     assert math.isclose(ours[2], metrics.ndcgAt(10), rel_tol=1e-9)
 
 
-def test_warp_learns_planted_tastes(spark):
+@pytest.mark.parametrize("blocks", [{}, {"books_per_block": 30, "positives_per_block": 400}])
+def test_warp_learns_planted_tastes(spark, blocks):
     # Made-up ratings: 200 readers and 100 books in four taste groups; readers shelve more
     # books of their own group. Held-out shelved books of the reader's group are the truth.
     cells = spark.sql(
@@ -44,7 +46,9 @@ def test_warp_learns_planted_tastes(spark):
         """
     )
     train = cells.where(~F.col("held")).select("user_idx", "book_idx")
-    users, items = warp.fit(train, 100, epochs=10, user_alpha=1e-4, item_alpha=1e-4, seed=1, groups=4)
+    users, items = warp.fit(train, 100, epochs=10, user_alpha=1e-4, item_alpha=1e-4, seed=1, **blocks)
+    assert users.count() == users.select("idx").distinct().count() == train.select("user_idx").distinct().count()
+    assert items.count() == items.select("idx").distinct().count() == 100
     u, v = warp.scoring_vectors(users, items)
     truth = (
         cells.where(F.col("held") & (F.col("user_idx") % 4 == F.col("book_idx") % 4))
