@@ -1,58 +1,71 @@
-"""Blocked scoring of readers against the book catalogue.
+"""Scoring of readers against the book catalogue.
 
 Exact top-k, catalogue precision and AUC need every (reader, book) score; the score
-matrix is never materialised as rows. Readers are hashed into blocks, the catalogue is
-replicated once per block, and a grouped co-map (``cogroup().applyInPandas``) scores a
-block's readers against the catalogue with float32 matrix products in chunks, emitting
-only the per-reader result (k rows, or one row of counts).
-
-The catalogue is catalogue-wide and does not grow with the number of readers. When it
-exceeds ``max_items_per_block`` it is cut into hash blocks as well; every (reader block,
-book block) pair is then scored separately and per-reader results are merged by a
-window over at most k rows per book block.
-
-Ties in score go to the smaller book id: books are kept sorted by id inside a block and
-selection orders by (score descending, position ascending).
+matrix is never materialised as rows. The catalogue is packed into arrays and broadcast, after its size is
+checked, and readers stream past it (``mapInArrow``); no book row is shuffled and only the
+per-reader result leaves a task. A catalogue of more than ``books_per_pass`` books is taken in several
+passes, whose results are merged.
+
+A reader's list needs only the longest book vectors: the score of a book is at most the
+product of both lengths. The scores of some of the longest books tell how good a book must be at least, and
+the scan ends where no shorter vector can reach that.
+
+Ties in score go to the smaller book id: books are kept sorted by id and selection orders by
+(score descending, position ascending).
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.ranking import dot
 
-# The grouped pandas functions here run in Python workers; pickle this module by value so
+# The functions here run in Python workers; pickle this module by value so
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-USERS_PER_BLOCK = 32768
-MIN_USERS_PER_BLOCK = 256
-MAX_ITEMS_PER_BLOCK = 2_000_000
-# Result rows of one reader block.
-ROWS_PER_RESULT = 4_000_000
+# Books of one broadcast: 100 MB at rank 10.
+BOOKS_PER_PASS = 2_000_000
+# Scores computed by one task; small jobs use all cores as long as a task has SMALL_TASK scores.
+SCORES_PER_TASK = 1_000_000_000
+SMALL_TASK = 10_000_000
 # Scores of one chunk of readers stay below this many float32 cells (64 MB).
 CHUNK_CELLS = 16_000_000
+# Lengths are compared with this margin, as float32 scores are rounded.
+ROUNDING = 1 + 1e-5
 
 TOPK_SCHEMA = "user_id BIGINT, position INT, book_id BIGINT, score FLOAT"
 
+# Ids in ascending order, their vectors, positions by falling vector length, and those lengths.
+Catalogue = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
+
 
-def _matrix(col: pd.Series) -> np.ndarray:
-    if len(col) == 0:
-        return np.zeros((0, 0), dtype=np.float32)
-    return np.stack([np.asarray(v, dtype=np.float32) for v in col.to_numpy()])
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1))
 
 
-def _catalogue(items: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    items = items.sort_values("id", kind="stable")
-    return items["id"].to_numpy(dtype=np.int64), _matrix(items["features"])
+def packed(items: DataFrame) -> Catalogue:
+    """The books (id, features) as arrays on the driver; callers check their number first."""
+    table = items.select("id", F.col("features").cast("array<float>")).toArrow().combine_chunks()
+    ids = table.column("id").to_numpy()
+    vectors = _vectors(pa.concat_arrays(table.column("features").chunks)) if len(ids) else np.zeros((0, 0), np.float32)
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    lengths = _lengths(vectors)
+    longest = np.argsort(-lengths, kind="stable")
+    return ids, vectors, longest, lengths[longest]
 
 
 def _chunks(n_users: int, n_items: int):
@@ -91,58 +104,29 @@ def _best_rows(scores: np.ndarray, k: int) -> np.ndarray:
     return best
 
 
-def top_k_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or items.empty:
-            return pd.DataFrame({"user_id": [], "position": [], "book_id": [], "score": []})
-        item_ids, item_mat = _catalogue(items)
-        user_ids = users["id"].to_numpy(dtype=np.int64)
-        user_mat = _matrix(users["features"])
-        kk = min(k, len(item_ids))
-        out_u, out_p, out_b, out_s = [], [], [], []
-        positions = np.arange(1, kk + 1, dtype=np.int32)
-        for lo, hi in _chunks(len(user_ids), len(item_ids)):
-            scores = user_mat[lo:hi] @ item_mat.T
-            best = _best_rows(scores, kk)
-            out_u.append(np.repeat(user_ids[lo:hi], kk))
-            out_p.append(np.tile(positions, hi - lo))
-            out_b.append(item_ids[best].ravel())
-            out_s.append(np.take_along_axis(scores, best, 1).ravel())
-        return pd.DataFrame(
-            {
-                "user_id": np.concatenate(out_u),
-                "position": np.concatenate(out_p),
-                "book_id": np.concatenate(out_b),
-                "score": np.concatenate(out_s).astype(np.float32),
-            }
-        )
-
-    return run
-
-
-def hits_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """Per reader: hits of its top k among its ``truth`` set (books of the catalogue)."""
-
-    def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or items.empty:
-            return pd.DataFrame({"user_id": [], "hits": [], "n_truth": []})
-        item_ids, item_mat = _catalogue(items)
-        user_ids = users["id"].to_numpy(dtype=np.int64)
-        user_mat = _matrix(users["features"])
-        truths = users["truth"].to_numpy()
-        kk = min(k, len(item_ids))
-        hits = np.zeros(len(user_ids), dtype=np.int64)
-        sizes = np.zeros(len(user_ids), dtype=np.int64)
-        for lo, hi in _chunks(len(user_ids), len(item_ids)):
-            scores = user_mat[lo:hi] @ item_mat.T
-            best = item_ids[_best_rows(scores, kk)]
-            for r in range(hi - lo):
-                truth = np.unique(np.asarray(truths[lo + r], dtype=np.int64))
-                hits[lo + r] = np.isin(best[r], truth).sum()
-                sizes[lo + r] = len(truth)
-        return pd.DataFrame({"user_id": user_ids, "hits": hits, "n_truth": sizes})
-
-    return run
+def best_books(readers: np.ndarray, catalogue: Catalogue, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of (rows of ``readers``, positions of their k best books, scores), best first."""
+    _, vectors, longest, lengths = catalogue
+    k = min(k, len(vectors))
+    # The k-th best of some long books is a lower bound of the k-th best of all.
+    some = vectors[longest[: 4 * k + 1000]]
+    least = np.concatenate([
+        np.partition(readers[lo:hi] @ some.T, len(some) - k, axis=1)[:, len(some) - k] for lo, hi in _chunks(len(readers), len(some))
+    ]).astype(np.float64)
+    own = _lengths(readers)
+    needed = np.divide(least, own * ROUNDING, out=np.zeros(len(own)), where=(own > 0) & (least > 0))
+    reach = np.maximum(k, np.searchsorted(-lengths, -needed, "right"))
+    order = np.argsort(reach, kind="stable")
+    lo = 0
+    while lo < len(order):
+        # Readers of similar reach go together.
+        hi = lo + int(np.searchsorted(reach[order[lo:]] * np.arange(1, len(order) - lo + 1), CHUNK_CELLS, "right"))
+        rows = order[lo : max(hi, lo + 1)]
+        books = np.sort(longest[: reach[rows[-1]]])
+        scores = readers[rows] @ vectors[books].T
+        best = _best_rows(scores, k)
+        yield rows, books[best], np.take_along_axis(scores, best, 1)
+        lo += len(rows)
 
 
 def _auc_of(row: np.ndarray, pos: np.ndarray) -> float:
@@ -159,7 +143,34 @@ def _auc_of(row: np.ndarray, pos: np.ndarray) -> float:
     return float(wins) / (m * (n - m))
 
 
-def auc_block(sample: int | None = None, seed: int = 0) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+Scorer = Callable[[pa.RecordBatch, Catalogue], Iterator[pa.RecordBatch]]
+
+
+def top_k_scorer(k: int) -> Scorer:
+    def run(users: pa.RecordBatch, catalogue: Catalogue) -> Iterator[pa.RecordBatch]:
+        ids = users.column("id").to_numpy()
+        for rows, best, scores in best_books(_vectors(users.column("features")), catalogue, k):
+            n = best.shape[1]
+            columns = [np.repeat(ids[rows], n), np.tile(np.arange(1, n + 1, dtype=np.int32), len(rows)), catalogue[0][best].ravel(), scores.ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["user_id", "position", "book_id", "score"])
+
+    return run
+
+
+def hits_scorer(k: int) -> Scorer:
+    """Per reader: hits of its top k among its ``truth`` set (books of the catalogue)."""
+
+    def run(users: pa.RecordBatch, catalogue: Catalogue) -> Iterator[pa.RecordBatch]:
+        ids, truths = users.column("id").to_numpy(), users.column("truth")
+        for rows, best, _ in best_books(_vectors(users.column("features")), catalogue, k):
+            found = [(np.isin(catalogue[0][books], truth := np.unique(truths[int(row)].values.to_numpy())).sum(), len(truth)) for row, books in zip(rows, best, strict=True)]
+            hits, sizes = np.array(found, np.int64).T
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(hits), pa.array(sizes)], names=["user_id", "hits", "n_truth"])
+
+    return run
+
+
+def auc_scorer(sample: int | None = None, seed: int = 0) -> Scorer:
     """Per reader: AUC of its ``truth`` books against the rest of the catalogue.
 
     With ``sample`` set, each reader compares its books with up to ``sample`` other books
@@ -167,87 +178,93 @@ def auc_block(sample: int | None = None, seed: int = 0) -> Callable[[pd.DataFram
     about ``sample`` + |truth| scores per reader are computed instead of the whole catalogue.
     """
 
-    def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or items.empty:
-            return pd.DataFrame({"user_id": [], "auc": []})
-        item_ids, item_mat = _catalogue(items)
+    def run(users: pa.RecordBatch, catalogue: Catalogue) -> Iterator[pa.RecordBatch]:
+        item_ids, item_mat = catalogue[:2]
         n = len(item_ids)
-        user_ids = users["id"].to_numpy(dtype=np.int64)
-        user_mat = _matrix(users["features"])
-        truths = users["truth"].to_numpy()
-        out_u, out_a = [], []
+        user_ids, user_mat, truths = users.column("id").to_numpy(), _vectors(users.column("features")), users.column("truth")
+        found = []
         for lo, hi in _chunks(len(user_ids), n if sample is None else 1):
             scores = user_mat[lo:hi] @ item_mat.T if sample is None else None
-            for r in range(hi - lo):
-                i = lo + r
-                uid = user_ids[i]
-                pos = np.searchsorted(item_ids, np.unique(np.asarray(truths[i], dtype=np.int64)))
+            for i in range(lo, hi):
+                uid = int(user_ids[i])
+                pos = np.searchsorted(item_ids, np.unique(truths[i].values.to_numpy()))
                 m = len(pos)
                 if m == 0 or m >= n:
                     continue
                 if sample is None or sample >= n - m:
-                    row = scores[r] if scores is not None else item_mat @ user_mat[i]
-                    out_u.append(uid)
-                    out_a.append(_auc_of(row, pos))
+                    found.append((uid, _auc_of(scores[i - lo] if scores is not None else item_mat @ user_mat[i], pos)))
                     continue
-                rng = np.random.default_rng([seed, int(uid) & 0xFFFFFFFF, int(uid) >> 32 & 0xFFFFFFFF])
+                rng = np.random.default_rng([seed, uid & 0xFFFFFFFF, uid >> 32 & 0xFFFFFFFF])
                 # Uniform draws with replacement among the other books: an unbiased estimate.
                 drawn = rng.integers(0, n, size=sample + m)
                 others = drawn[~np.isin(drawn, pos)][:sample]
                 if len(others) == 0:
                     others = np.setdiff1d(np.arange(n), pos)
                 idx = np.concatenate([pos, others])
-                out_u.append(uid)
-                out_a.append(_auc_of(item_mat[idx] @ user_mat[i], np.arange(m)))
-        return pd.DataFrame({"user_id": np.asarray(out_u, dtype=np.int64), "auc": np.asarray(out_a, dtype=np.float64)})
+                found.append((uid, _auc_of(item_mat[idx] @ user_mat[i], np.arange(m))))
+        columns = [pa.array([uid for uid, _ in found], pa.int64()), pa.array([auc for _, auc in found], pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["user_id", "auc"])
 
     return run
 
 
+def wins_scorer(users: pa.RecordBatch, catalogue: Catalogue) -> Iterator[pa.RecordBatch]:
+    """Per reader and pass: pairs of a ``truth`` book (scored in ``truth_scores``) and another book of the pass that the
+    truth book wins, ties counting half, and the number of other books."""
+    item_ids, item_mat = catalogue[:2]
+    user_mat, truths, held = _vectors(users.column("features")), users.column("truth"), users.column("truth_scores")
+    wins, others = np.zeros(len(users)), np.zeros(len(users), dtype=np.int64)
+    for lo, hi in _chunks(len(user_mat), len(item_ids)):
+        scores = user_mat[lo:hi] @ item_mat.T
+        for i in range(lo, hi):
+            rest = np.sort(scores[i - lo][~np.isin(item_ids, truths[i].values.to_numpy())])
+            own = held[i].values.to_numpy().astype(np.float32)
+            wins[i] = (np.searchsorted(rest, own, "left") + np.searchsorted(rest, own, "right")).sum() / 2
+            others[i] = len(rest)
+    yield pa.RecordBatch.from_arrays([users.column("id"), pa.array(wins), pa.array(others)], names=["user_id", "wins", "others"])
+
+
 def score_against_catalogue(
-    users: DataFrame,
-    items: DataFrame,
-    block_fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    schema: str,
-    users_per_block: int = USERS_PER_BLOCK,
-    max_items_per_block: int = MAX_ITEMS_PER_BLOCK,
+    users: DataFrame, items: DataFrame, scorer: Scorer, schema: str, books_per_pass: int = BOOKS_PER_PASS
 ) -> tuple[DataFrame, int]:
-    """Apply ``block_fn`` to every (reader block, book block); returns the rows and the
-    number of book blocks (results of several book blocks must be merged by the caller).
+    """Apply ``scorer`` to all readers and each pass over the catalogue; returns the rows and the
+    number of passes (results of several passes must be merged by the caller).
 
-    ``users`` has ``id`` and ``features`` plus any per-reader columns ``block_fn`` reads;
+    ``users`` has ``id`` and ``features`` plus any per-reader columns ``scorer`` reads;
     ``items`` has ``id`` and ``features``.
     """
-    spark = users.sparkSession
+    context = users.sparkSession.sparkContext
     # Both sizes in one job (two scans side by side).
     sides = users.select(F.lit(0).alias("_side")).unionByName(items.select(F.lit(1).alias("_side")))
     sizes = {r["_side"]: r["n"] for r in sides.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_users, n_items = sizes.get(0, 0), sizes.get(1, 0)
-    parallel = spark.sparkContext.defaultParallelism
-    n_user_blocks = max(1, math.ceil(n_users / users_per_block), min(parallel, n_users // MIN_USERS_PER_BLOCK))
-    n_item_blocks = max(1, math.ceil(n_items / max_items_per_block))
-    keys = ["_ub", "_ib"]
-    # Keys have the same type on both sides, so both hash to the same partitions.
-    left = users.withColumn("_ub", F.pmod(F.xxhash64("id"), F.lit(n_user_blocks)).cast("int")).withColumn(
-        "_ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1)))
-    )
-    right = items.withColumn("_ib", F.pmod(F.xxhash64("id"), F.lit(n_item_blocks)).cast("int")).withColumn(
-        "_ub", F.explode(F.sequence(F.lit(0), F.lit(n_user_blocks - 1)))
-    )
-    left_cols = [c for c in left.columns if c not in keys]
+    passes = max(1, math.ceil(sizes.get(1, 0) / books_per_pass))
+    work = sizes.get(0, 0) * sizes.get(1, 0) / passes
+    tasks = max(1, math.ceil(work / SCORES_PER_TASK), min(context.defaultParallelism, math.ceil(work / SMALL_TASK)))
+    users = users.withColumn("features", F.col("features").cast("array<float>")).repartition(tasks, "id")
+
+    def scored(books: DataFrame) -> DataFrame:
+        catalogue = context.broadcast(packed(books))
 
-    def run(u: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        return block_fn(u[left_cols], it[["id", "features"]])
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(batch) and len(catalogue.value[0]):
+                    yield from scorer(batch, catalogue.value)
 
-    out = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(run, schema)
-    return out, n_item_blocks
+        return users.mapInArrow(run, schema)
 
+    if passes == 1:
+        return scored(items), 1
+    number = F.pmod(F.xxhash64("id"), F.lit(passes))
+    found = scored(items.where(number == 0))
+    for i in range(1, passes):
+        found = found.unionByName(scored(items.where(number == i)))
+    return found, passes
 
-def top_k(users: DataFrame, items: DataFrame, k: int, **blocks) -> DataFrame:
+
+def top_k(users: DataFrame, items: DataFrame, k: int, books_per_pass: int = BOOKS_PER_PASS) -> DataFrame:
     """Exact top ``k`` books per reader: (user_id, position, book_id, score), best first."""
-    blocks.setdefault("users_per_block", max(MIN_USERS_PER_BLOCK, min(USERS_PER_BLOCK, ROWS_PER_RESULT // k)))
-    rows, n_item_blocks = score_against_catalogue(users.select("id", "features"), items, top_k_block(k), TOPK_SCHEMA, **blocks)
-    if n_item_blocks == 1:
+    rows, passes = score_against_catalogue(users.select("id", "features"), items, top_k_scorer(k), TOPK_SCHEMA, books_per_pass)
+    if passes == 1:
         return rows
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("book_id").asc())
     return (
@@ -257,51 +274,33 @@ def top_k(users: DataFrame, items: DataFrame, k: int, **blocks) -> DataFrame:
     )
 
 
-def catalogue_hits(users: DataFrame, items: DataFrame, k: int, **blocks) -> DataFrame:
+def catalogue_hits(users: DataFrame, items: DataFrame, k: int, books_per_pass: int = BOOKS_PER_PASS) -> DataFrame:
     """Per reader with a ``truth`` array: hits of its top ``k`` and the truth set size.
 
-    A catalogue of several book blocks is ranked by :func:`top_k`, whose rows then meet the truth pairs.
+    A catalogue of several passes is ranked by :func:`top_k`, whose rows then meet the truth pairs.
     """
     truth = users.select("id", "features", "truth")
-    rows, n_item_blocks = score_against_catalogue(truth, items, hits_block(k), "user_id BIGINT, hits BIGINT, n_truth BIGINT", **blocks)
-    if n_item_blocks == 1:
+    rows, passes = score_against_catalogue(truth, items, hits_scorer(k), "user_id BIGINT, hits BIGINT, n_truth BIGINT", books_per_pass)
+    if passes == 1:
         return rows
     known = users.select(F.col("id").alias("user_id"), F.array_distinct("truth").alias("truth"))
     pairs = known.select("user_id", F.explode("truth").alias("book_id"))
-    hits = top_k(users, items, k, **blocks).join(pairs, ["user_id", "book_id"]).groupBy("user_id").agg(F.count("*").alias("hits"))
+    hits = top_k(users, items, k, books_per_pass).join(pairs, ["user_id", "book_id"]).groupBy("user_id").agg(F.count("*").alias("hits"))
     return known.join(hits, "user_id", "left").select(
         "user_id", F.coalesce("hits", F.lit(0)).alias("hits"), F.size("truth").cast("bigint").alias("n_truth")
     )
 
 
-def wins_block(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-    """Per reader and book block: pairs of a ``truth`` book (scored in ``truth_scores``) and another book of the block that the
-    truth book wins, ties counting half, and the number of other books."""
-    if users.empty or items.empty:
-        return pd.DataFrame({"user_id": [], "wins": [], "others": []})
-    item_ids, item_mat = _catalogue(items)
-    user_ids, user_mat = users["id"].to_numpy(dtype=np.int64), _matrix(users["features"])
-    wins, others = np.zeros(len(users)), np.zeros(len(users), dtype=np.int64)
-    for lo, hi in _chunks(len(users), len(item_ids)):
-        scores = user_mat[lo:hi] @ item_mat.T
-        for r, (truth, held) in enumerate(zip(users["truth"].iloc[lo:hi], users["truth_scores"].iloc[lo:hi], strict=True)):
-            rest = np.sort(scores[r][~np.isin(item_ids, truth)])
-            held = np.asarray(held, dtype=np.float32)
-            wins[lo + r] = (np.searchsorted(rest, held, "left") + np.searchsorted(rest, held, "right")).sum() / 2
-            others[lo + r] = len(rest)
-    return pd.DataFrame({"user_id": user_ids, "wins": wins, "others": others})
-
-
-def catalogue_auc(users: DataFrame, items: DataFrame, sample: int | None = None, seed: int = 0, **blocks) -> DataFrame:
+def catalogue_auc(users: DataFrame, items: DataFrame, sample: int | None = None, seed: int = 0, books_per_pass: int = BOOKS_PER_PASS) -> DataFrame:
     """Per reader with a non-empty ``truth`` array that is not the whole catalogue: its AUC.
 
-    Over several book blocks the truth books are scored first and their wins are counted block by block; this is exact, so
-    ``sample`` only saves work for catalogues of one block.
+    Over several passes the truth books are scored first and their wins are counted pass by pass; this is exact, so
+    ``sample`` only saves work for catalogues of one pass.
     """
-    rows, n_item_blocks = score_against_catalogue(
-        users.select("id", "features", "truth"), items, auc_block(sample, seed), "user_id BIGINT, auc DOUBLE", **blocks
+    rows, passes = score_against_catalogue(
+        users.select("id", "features", "truth"), items, auc_scorer(sample, seed), "user_id BIGINT, auc DOUBLE", books_per_pass
     )
-    if n_item_blocks == 1:
+    if passes == 1:
         return rows
     pairs = users.select("id", "features", F.explode(F.array_distinct("truth")).alias("book_id"))
     books = items.select(F.col("id").alias("book_id"), F.col("features").alias("book_features"))
@@ -309,7 +308,7 @@ def catalogue_auc(users: DataFrame, items: DataFrame, sample: int | None = None,
         F.collect_list("book_id").alias("truth"), F.collect_list(dot(F.col("features"), F.col("book_features"))).alias("truth_scores")
     )
     held = users.select("id", "features").join(scored, "id")
-    wins, _ = score_against_catalogue(held, items, wins_block, "user_id BIGINT, wins DOUBLE, others BIGINT", **blocks)
+    wins, _ = score_against_catalogue(held, items, wins_scorer, "user_id BIGINT, wins DOUBLE, others BIGINT", books_per_pass)
     total = wins.groupBy("user_id").agg(F.sum("wins").alias("wins"), F.sum("others").alias("others")).filter("others > 0")
     sizes = scored.select(F.col("id").alias("user_id"), F.size("truth").alias("n"))
     return total.join(sizes, "user_id").select("user_id", (F.col("wins") / (F.col("others") * F.col("n"))).alias("auc"))

@@ -33,10 +33,10 @@ def test_top_k_ties_go_to_smaller_id(spark):
     assert lists == _brute_top(users, books, 5)
 
 
-def test_book_blocks_merge_to_the_same_lists(spark):
+def test_passes_merge_to_the_same_lists(spark):
     _, _, u, b = _tables(spark)
     one = topk.top_k(u, b, 7).collect()
-    many = topk.top_k(u, b, 7, max_items_per_block=20, users_per_block=8).collect()
+    many = topk.top_k(u, b, 7, books_per_pass=20).collect()
     assert sorted(map(tuple, one), key=lambda t: (t[0], t[1])) == sorted(map(tuple, many), key=lambda t: (t[0], t[1]))
 
 
@@ -66,7 +66,7 @@ def test_bulk_selection_equals_per_row_selection():
             assert list(bulk[r]) == list(topk._best_positions(scores[r], kk))
 
 
-def test_catalogue_metrics_over_many_book_blocks_equal_one_block(spark):
+def test_catalogue_metrics_over_many_passes_equal_one_pass(spark):
     rng = np.random.default_rng(5)
     users = [(i, rng.integers(0, 32, 4).astype(float).tolist(), rng.choice(60, 5, replace=False).tolist()) for i in range(20)]
     books = [(i, rng.integers(0, 32, 4).astype(float).tolist()) for i in range(60)]
@@ -74,7 +74,26 @@ def test_catalogue_metrics_over_many_book_blocks_equal_one_block(spark):
     b = spark.createDataFrame(books, "id BIGINT, features ARRAY<FLOAT>")
     for metric in (lambda **kw: topk.catalogue_hits(u, b, 9, **kw), lambda **kw: topk.catalogue_auc(u, b, **kw)):
         one = sorted(map(tuple, metric().collect()))
-        many = sorted(map(tuple, metric(max_items_per_block=13, users_per_block=6).collect()))
+        many = sorted(map(tuple, metric(books_per_pass=13).collect()))
         assert len(one) == 20
         assert [r[0] for r in many] == [r[0] for r in one]
         assert np.allclose([r[1:] for r in many], [r[1:] for r in one])
+
+
+def test_short_vectors_are_scanned_only_where_they_can_matter():
+    rng = np.random.default_rng(7)
+    for trial in range(60):
+        n, k = int(rng.integers(1, 6000)), int(rng.integers(1, 40))
+        books = rng.normal(size=(n, 5)) * rng.exponential(size=(n, 1)) if trial % 2 else rng.integers(0, 4, (n, 5)) / 4
+        readers = rng.normal(size=(20, 5)) if trial % 3 else rng.integers(0, 4, (20, 5)) / 4
+        books, readers = books.astype(np.float32), readers.astype(np.float32)
+        lengths = topk._lengths(books)
+        longest = np.argsort(-lengths, kind="stable")
+        found = {}
+        for rows, best, _ in topk.best_books(readers, (np.arange(n), books, longest, lengths[longest]), k):
+            found.update(zip(rows.tolist(), best.tolist(), strict=True))
+        scores = readers.astype(np.float64) @ books.T.astype(np.float64)
+        for row in range(20):
+            assert np.allclose(scores[row][found[row]], np.sort(scores[row])[::-1][:k], atol=1e-5)
+            if not trial % 2 and not trial % 3:
+                assert found[row] == np.lexsort((np.arange(n), -scores[row]))[:k].tolist()
