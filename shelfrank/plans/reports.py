@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.parsing import trimmed
 from shelfrank.operators import cleaning
 from shelfrank.operators.skew import join_bounded, salted_join
+from shelfrank.sources.feed import read_id_map_csv
 from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions, read_table, register_views
 
 # ALS tuning grid: rank outermost, trial 1..20 in this order.
@@ -128,6 +129,14 @@ def id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.unionByName(books).where(F.col("external").isNotNull())
 
 
+def id_lookup_from_csv(spark: SparkSession, user_path: str, book_path: str) -> DataFrame:
+    """Both id maps from their CSV exports as (kind, id, external, title), every value as written."""
+    users = read_id_map_csv(spark, user_path, ["user_id", "user_hash"]).toDF("id", "external")
+    books = read_id_map_csv(spark, book_path, ["book_id", "book_ref", "title"]).toDF("id", "external", "title")
+    users, books = (rows.withColumn("kind", F.lit(kind)) for kind, rows in (("user", users), ("book", books)))
+    return users.unionByName(books, allowMissingColumns=True).select("kind", "id", "external", "title")
+
+
 def _trials(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows logged twice are copies; keep one per (run, trial).
     return read_table(spark, data_dir, "tuning_trials").dropDuplicates(["run_id", "trial"])

@@ -139,3 +139,25 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed data under {root}")
     return spark.read.parquet(version_path(root, version))
+
+
+def batch_label(batch: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch within its stream. Numbers start again with every new checkpoint, so the stream's own id, which
+    its checkpoint keeps, is part of the name."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+def write_batch(df: DataFrame, spark: SparkSession, root: str, label: str) -> None:
+    """Write the result of a micro-batch as a version that ends with its label, unless an earlier attempt committed one."""
+    if not batch_committed(spark, root, label):
+        write_version(df, spark, root, version=f"{new_version()}-{label}")
+
+
+def batch_committed(spark: SparkSession, root: str, label: str) -> bool:
+    return any(version.endswith(f"-{label}") for version in committed_versions(spark, root))
+
+
+def read_versions(spark: SparkSession, root: str, schema: str, since: str = "") -> DataFrame:
+    """All committed versions of ``root`` together, those after ``since`` only."""
+    paths = [version_path(root, v) for v in committed_versions(spark, root) if v > since]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over shelf events.
 
-- :func:`start_event_dedup` drops redelivered copies with the built-in streaming
-  de-duplication (state keyed by event id, kept for ``redelivery_window`` of arrival time)
-  and appends first arrivals to the event store (a Parquet sink with a checkpoint).
+- :func:`start_event_dedup` keeps, per event id, the copy that arrived first. It is a streaming ``min`` over a struct
+  that begins with the arrival time, so the result does not depend on the order of the copies or the time between them. Each
+  micro-batch appends the events it changed to the event store, from which :func:`event_store` reads one row per event.
 - :func:`start_latest_ratings` keeps, per (reader, book), the deciding event: the
   relevant event with the latest event time, ties to the greater event id. It is a
   streaming ``max`` over a struct ordered by (event time, event id), so the result does not
@@ -13,7 +13,12 @@
 - :func:`start_daily_rating_counts` counts rate events (distinct event ids) per book and
   event-time day, closing a day once the watermark passes it; events later than the
   allowed lateness are dropped. Streaming state is keyed by event, and each micro-batch
-  counts the days it closes.
+  counts the days it closes. What counts as late depends on how events meet in batches.
+- :func:`publish_closed_days` gives final counts from the event store: lateness is measured by arrival time, so neither order
+  nor batches matter, and each day is published once.
+
+One stream at a time writes to an output folder. Starting again with a new checkpoint is safe: the results of
+events that are read twice agree.
 
 Event times are stored without a time zone; they are read as UTC instants.
 """
@@ -47,27 +52,41 @@ def read_events(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
 # ---------------------------------------------------------------- de-duplication
 
 
-def first_arrivals(events: DataFrame, redelivery_window: str = "45 days") -> DataFrame:
-    arrived = events.withColumn("_arrived", as_utc(F.col("received_ts")))
-    return (
-        arrived.withWatermark("_arrived", redelivery_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrived")
-    )
+EVENT_COLUMNS = ["received_ts", "event_id", "user_id", "book_id", "action", "rating", "event_ts"]
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """One row per event id: the copy with the earliest ``received_ts``."""
+    first = F.min(F.struct(*EVENT_COLUMNS)).alias("first")
+    return events.groupBy(F.col("event_id").alias("id")).agg(first).select("first.*")
+
+
+def _append_batches(out_root: str):
+    def write(changed: DataFrame, batch_id: int) -> None:
+        store.write_batch(changed, changed.sparkSession, out_root, store.batch_label(changed, batch_id))
+
+    return write
 
 
 def start_event_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, **opts) -> StreamingQuery:
+    """Append first arrivals to the event store ``sink``. The ids seen are kept in the checkpoint for good; a copy that turns out to
+    have arrived earlier than the one stored is appended as well."""
     return (
         first_arrivals(read_events(spark, source, **opts))
-        .writeStream.format("parquet")
-        .option("path", sink)
+        .writeStream.outputMode("update")
+        .foreachBatch(_append_batches(sink))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def event_store(spark: SparkSession, sink: str) -> DataFrame:
+    """The events stored so far, one row each."""
+    stored = store.read_versions(spark, sink, EVENT_SCHEMA)
+    return first_arrivals(stored).select(stored.columns)
+
+
 # ---------------------------------------------------------------- current ratings
 
 
@@ -85,56 +104,26 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return relevant.groupBy("user_id", "book_id").agg(F.max(decision).alias("d"))
 
 
-CHANGE_SCHEMA = "user_id BIGINT, book_id BIGINT, rated BOOLEAN, rating INT, event_ts TIMESTAMP_NTZ, event_id BIGINT, batch BIGINT"
+CHANGE_SCHEMA = "user_id BIGINT, book_id BIGINT, event_ts TIMESTAMP_NTZ, event_id BIGINT, rated BOOLEAN, rating INT"
 SNAPSHOT_EVERY = 20
 
 
-def _batch_of(version: str) -> int:
-    return int(version.split("-")[0])
-
-
-def _committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed version per batch id (the first one if a batch was retried)."""
-    out: dict[int, str] = {}
-    for version in store.committed_versions(spark, root):
-        out.setdefault(_batch_of(version), version)
-    return out
-
-
-def _decisions(spark: SparkSession, out_root: str, upto: int | None = None) -> DataFrame:
-    """The latest decision per (reader, book): newest snapshot plus later committed changes."""
-    snaps = _committed_batches(spark, f"{out_root}/snapshots")
-    changes = _committed_batches(spark, f"{out_root}/changes")
-    if upto is not None:
-        snaps = {b: v for b, v in snaps.items() if b <= upto}
-        changes = {b: v for b, v in changes.items() if b <= upto}
-    base = max(snaps) if snaps else -1
-    paths = [store.version_path(f"{out_root}/changes", v) for b, v in sorted(changes.items()) if b > base]
-    if base >= 0:
-        paths.append(store.version_path(f"{out_root}/snapshots", snaps[base]))
-    if not paths:
-        return spark.createDataFrame([], CHANGE_SCHEMA)
-    rows = spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
-    latest = F.max_by(F.struct("rated", "rating", "event_ts", "event_id"), F.col("batch"))
-    return rows.groupBy("user_id", "book_id").agg(latest.alias("d"), F.max("batch").alias("batch")).select(
-        "user_id", "book_id", "d.*", "batch"
-    )
+def _decisions(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest decision per (reader, book): newest snapshot plus changes since."""
+    newest = store.latest_version(spark, f"{out_root}/snapshots")
+    rows = store.read_versions(spark, f"{out_root}/changes", CHANGE_SCHEMA, since=newest or "")
+    if newest:
+        rows = rows.unionByName(spark.read.schema(CHANGE_SCHEMA).parquet(store.version_path(f"{out_root}/snapshots", newest)))
+    latest = F.max(F.struct("event_ts", "event_id", "rated", "rating")).alias("d")
+    return rows.groupBy("user_id", "book_id").agg(latest).select("user_id", "book_id", "d.*")
 
 
 def _ratings_writer(out_root: str, snapshot_every: int):
-    changes_root, snaps_root = f"{out_root}/changes", f"{out_root}/snapshots"
-
     def write(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        if batch_id in _committed_batches(spark, changes_root):
-            return  # the batch was committed before a restart
-        rows = changed.select("user_id", "book_id", "d.rated", "d.rating", "d.event_ts", "d.event_id").withColumn(
-            "batch", F.lit(batch_id).cast("bigint")
-        )
-        store.write_version(rows, spark, changes_root, version=f"{batch_id:012d}-{store.new_version()}")
+        spark, label = changed.sparkSession, store.batch_label(changed, batch_id)
+        store.write_batch(changed.select("user_id", "book_id", "d.*"), spark, f"{out_root}/changes", label)
         if batch_id % snapshot_every == snapshot_every - 1:
-            snapshot = _decisions(spark, out_root, upto=batch_id).withColumn("batch", F.lit(batch_id).cast("bigint"))
-            store.write_version(snapshot, spark, snaps_root, version=f"{batch_id:012d}-{store.new_version()}")
+            store.write_batch(_decisions(spark, out_root), spark, f"{out_root}/snapshots", label)
 
     return write
 
@@ -181,16 +170,17 @@ def closed_day_events(events: DataFrame, lateness: str = "3 days") -> DataFrame:
     return rated.groupBy(F.window("_t", "1 day").alias("w"), "book_id", "event_id").agg(F.count(F.lit(1)).alias("_copies"))
 
 
+DAILY_SCHEMA = "event_day DATE, book_id BIGINT, rate_events BIGINT"
+
+
 def _daily_writer(out_root: str):
+    # Windows start at midnight UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("w.start") / 86400).cast("int"))
+
     def write(closed: DataFrame, batch_id: int) -> None:
-        spark = closed.sparkSession
-        if any(int(v.split("-")[0]) == batch_id for v in store.committed_versions(spark, out_root)):
-            return  # committed before a restart
         # A day closes in exactly one micro-batch, so its events are all in this batch.
-        counts = closed.groupBy(F.to_date(F.col("w.start")).alias("event_day"), "book_id").agg(
-            F.count(F.lit(1)).alias("rate_events")
-        )
-        store.write_version(counts, spark, out_root, version=f"{batch_id:012d}-{store.new_version()}")
+        counts = closed.groupBy(day.alias("event_day"), "book_id").agg(F.count(F.lit(1)).alias("rate_events"))
+        store.write_batch(counts, closed.sparkSession, out_root, store.batch_label(closed, batch_id))
 
     return write
 
@@ -208,7 +198,32 @@ def start_daily_rating_counts(spark: SparkSession, source: str, out_root: str, c
 
 def daily_rating_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """(event_day, book_id, rate_events) of every closed day."""
-    paths = [store.version_path(out_root, v) for v in store.committed_versions(spark, out_root)]
-    if not paths:
-        return spark.createDataFrame([], "event_day DATE, book_id BIGINT, rate_events BIGINT")
-    return spark.read.schema("event_day DATE, book_id BIGINT, rate_events BIGINT").parquet(*paths)
+    return store.read_versions(spark, out_root, DAILY_SCHEMA)
+
+
+# ---------------------------------------------------------------- final daily counts
+
+FINAL_SCHEMA = "event_day DATE, book_id BIGINT, ratings BIGINT"
+
+
+def closed_day_counts(events: DataFrame, allowance_days: int = 3) -> DataFrame:
+    """(event_day, book_id, ratings) of the days closed by the latest arrival among ``events`` (one row per event).
+
+    A day closes ``allowance_days`` after the midnight that ends it. Rate events without an event time, or received when their day
+    was closed, don't count. Days are those of the zone-less event times.
+    """
+    day = F.col("event_ts").cast("date")
+    closing = F.date_add(day, 1 + allowance_days).cast("timestamp_ntz")
+    latest = events.select(F.max("received_ts")).scalar()
+    counted = events.where((F.lower(F.trim(F.col("action"))) == "rate") & (F.col("received_ts") < closing) & (closing <= latest))
+    return counted.groupBy(day.alias("event_day"), "book_id").agg(F.count(F.lit(1)).alias("ratings"))
+
+
+def publish_closed_days(spark: SparkSession, sink: str, out_root: str, allowance_days: int = 3) -> DataFrame:
+    """Append the counts of days that have closed since the last call, and return all published counts. ``sink`` is the
+    store that :func:`start_event_dedup` fills; a published day is never counted again."""
+    published = store.read_versions(spark, out_root, FINAL_SCHEMA)
+    last = published.select(F.max("event_day")).first()[0]
+    counts = closed_day_counts(event_store(spark, sink), allowance_days)
+    store.write_version(counts if last is None else counts.where(F.col("event_day") > F.lit(last)), spark, out_root)
+    return store.read_versions(spark, out_root, FINAL_SCHEMA)

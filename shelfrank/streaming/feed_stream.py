@@ -30,16 +30,9 @@ def _file_lines(files: DataFrame, landing_name: str) -> DataFrame:
     return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def _batches(spark: SparkSession, out_root: str) -> dict[int, str]:
-    """Committed batch folders by batch id (the first commit if a batch was retried)."""
-    out: dict[int, str] = {}
-    for version in store.committed_versions(spark, f"{out_root}/batches"):
-        out.setdefault(int(version.split("-")[0]), store.version_path(f"{out_root}/batches", version))
-    return out
-
-
 def _committed(spark: SparkSession, out_root: str, part: str, schema: str) -> DataFrame:
-    paths = [f"{path}/{part}" for path in _batches(spark, out_root).values()]
+    root = f"{out_root}/batches"
+    paths = [f"{store.version_path(root, version)}/{part}" for version in store.committed_versions(spark, root)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
@@ -51,12 +44,12 @@ def committed_files(spark: SparkSession, out_root: str) -> DataFrame:
 
 def _batch_writer(out_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in _batches(spark, out_root):
+        spark, label = batch.sparkSession, store.batch_label(batch, batch_id)
+        if store.batch_committed(spark, f"{out_root}/batches", label):
             return  # committed before a restart; the retried batch changes nothing
         lines = batch.distinct().join(committed_files(spark, out_root), "file_name", "left_anti")
         typed = parse_lines(lines).persist()
-        version = f"{batch_id:012d}-{store.new_version()}"
+        version = f"{store.new_version()}-{label}"
         path = store.version_path(f"{out_root}/batches", version)
         typed.where(F.col("valid")).select("file_name", "line_no", *FEED_FIELDS).write.parquet(f"{path}/loaded")
         typed.where(~F.col("valid")).select("file_name", "line_no", "line").write.parquet(f"{path}/quarantine")

@@ -2,8 +2,10 @@
 
 import os
 import tempfile
+from collections import Counter
 from datetime import datetime, timedelta
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -73,7 +75,7 @@ def test_dedup_keeps_first_arrival(spark):
     events.start_event_dedup(spark, src, out, ck).awaitTermination()
     _write_events(src, "b.parquet", WAVE2, 1_700_003_600)
     events.start_event_dedup(spark, src, out, ck).awaitTermination()
-    rows = spark.read.schema(events.EVENT_SCHEMA).parquet(out).collect()
+    rows = events.event_store(spark, out).collect()
     ids = sorted(r["event_id"] for r in rows)
     assert ids == [1, 2, 3, 4, 5, 6, 7]
     assert [r["received_ts"] for r in rows if r["event_id"] == 3] == [_h(1)]
@@ -104,7 +106,15 @@ def test_feed_stream_loads_each_file_once(spark):
     assert got == {"exports/2026/01/02/a.csv": (1, 2), "exports/2026/01/03/b.csv": (1, 2)}
 
 
-def test_daily_counts_close_days_by_watermark(spark):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def time_zone(request, spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_daily_counts_close_days_by_watermark(spark, time_zone):
     base = tempfile.mkdtemp(prefix="daily-test-")
     src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
 
@@ -130,3 +140,56 @@ def test_daily_counts_close_days_by_watermark(spark):
     events.start_daily_rating_counts(spark, src, out, ck).awaitTermination()
     got = {(str(r["event_day"]), r["book_id"]): r["rate_events"] for r in events.daily_rating_counts(spark, out).collect()}
     assert got == {("2026-03-01", 10): 2, ("2026-03-02", 11): 1}
+
+
+def test_dedup_keeps_the_earliest_copy_in_any_order(spark):
+    # Made-up copies: the later one first in the file, and one that arrives four months later.
+    rows = [(1, 1, 10, "rate", 4, _h(1), _h(9)), (1, 1, 10, "rate", 5, _h(1), _h(2)), (2, 1, 11, "read", None, None, _h(3))]
+    base = tempfile.mkdtemp(prefix="dedup-test-")
+    src, out = f"{base}/src", f"{base}/out"
+    _write_events(src, "a.parquet", rows, 1_700_000_000)
+    events.start_event_dedup(spark, src, out, f"{base}/ck").awaitTermination()
+    _write_events(src, "b.parquet", [(2, 1, 11, "read", None, None, _h(3000)), (1, 1, 10, "rate", 3, _h(1), _h(1))], 1_700_003_600)
+    events.start_event_dedup(spark, src, out, f"{base}/ck").awaitTermination()
+    for _ in range(2):
+        found = {r["event_id"]: (r["rating"], r["received_ts"]) for r in events.event_store(spark, out).collect()}
+        assert found == {1: (3, _h(1)), 2: (None, _h(3))}
+        events.start_event_dedup(spark, src, out, f"{base}/new-ck").awaitTermination()
+
+
+def test_a_new_checkpoint_loses_no_events(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    _write_events(f"{base}/one", "a.parquet", WAVE1, 1_700_000_000)
+    _write_events(f"{base}/two", "b.parquet", WAVE2, 1_700_000_000)
+    for name in ("one", "two"):
+        events.start_latest_ratings(spark, f"{base}/{name}", f"{base}/out", f"{base}/ck-{name}", snapshot_every=1).awaitTermination()
+    got = {(r["user_id"], r["book_id"]): r["rating"] for r in events.current_ratings(spark, f"{base}/out").collect()}
+    assert got == {(1, 10): 5, (3, 30): 3}
+
+
+def test_final_counts_are_the_same_for_any_order_batches_and_time_zone(spark, time_zone):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(400):
+        happened = T0 + timedelta(hours=int(rng.integers(0, 240)))
+        received = happened + timedelta(hours=int(rng.choice([0, 1, 30, 80, 90, 100, 200])))
+        row = (i, 1, int(rng.integers(0, 4)), str(rng.choice(["rate", " RATE ", "read"])), None, None if i % 50 == 0 else happened, received)
+        rows += [row] if i % 9 else [row, (*row[:6], received + timedelta(hours=70))]
+    first = {}
+    for row in sorted(rows, key=lambda r: r[6]):
+        first.setdefault(row[0], row)
+    expected, latest = Counter(), max(r[6] for r in rows)
+    for _, _, book, action, _, happened, received in first.values():
+        if happened and action.strip().lower() == "rate":
+            day = happened.replace(hour=0)
+            if received < day + timedelta(days=4) <= latest:
+                expected[day.date(), book] += 1
+    for n_files in (1, 7):
+        base = tempfile.mkdtemp(prefix="final-test-")
+        order = rng.permutation(len(rows))
+        for i in range(n_files):
+            _write_events(f"{base}/src", f"{i}.parquet", [rows[k] for k in order[i::n_files]], 1_700_000_000 + i)
+        events.start_event_dedup(spark, f"{base}/src", f"{base}/store", f"{base}/ck").awaitTermination()
+        for _ in range(2):
+            found = events.publish_closed_days(spark, f"{base}/store", f"{base}/days").collect()
+            assert {(r["event_day"], r["book_id"]): r["ratings"] for r in found} == expected and len(found) == len(expected)
