@@ -261,6 +261,38 @@ def score_against_catalogue(
     return found, passes
 
 
+def similar_scorer(k: int) -> Scorer:
+    """Per book: the k other books with the highest cosine, rounded to six decimals, equal ones by id."""
+
+    def run(books: pa.RecordBatch, catalogue: Catalogue) -> Iterator[pa.RecordBatch]:
+        ids, own = catalogue[0], books.column("id").to_numpy()
+        unit, others = (v.astype(np.float64) / _lengths(v)[:, None] for v in (_vectors(books.column("features")), catalogue[1]))
+        place = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
+        for lo, hi in _chunks(len(own), 2 * len(ids)):
+            scores = np.round(unit[lo:hi] @ others.T, 6)
+            itself = np.flatnonzero(ids[place[lo:hi]] == own[lo:hi])
+            scores[itself, place[lo:hi][itself]] = -np.inf
+            best = _best_rows(scores, min(k, len(ids)))
+            n = best.shape[1]
+            columns = [np.repeat(own[lo:hi], n), np.tile(np.arange(1, n + 1, dtype=np.int32), hi - lo), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()]
+            found = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "position", "similar_id", "similarity"])
+            yield found.filter(pa.array(np.isfinite(columns[3])))
+
+    return run
+
+
+def most_similar(books: DataFrame, k: int, books_per_pass: int = BOOKS_PER_PASS) -> DataFrame:
+    """(id, position, similar_id, similarity): the ``k`` books most similar to each of ``books`` (id, features) by cosine, best first.
+    Books whose factors are all zero have no direction and are left out."""
+    books = books.where(F.exists("features", lambda x: x != 0))
+    schema = "id BIGINT, position INT, similar_id BIGINT, similarity DOUBLE"
+    rows, passes = score_against_catalogue(books.select("id", "features"), books, similar_scorer(k), schema, books_per_pass)
+    if passes == 1:
+        return rows
+    order = Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id")
+    return rows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+
+
 def top_k(users: DataFrame, items: DataFrame, k: int, books_per_pass: int = BOOKS_PER_PASS) -> DataFrame:
     """Exact top ``k`` books per reader: (user_id, position, book_id, score), best first."""
     rows, passes = score_against_catalogue(users.select("id", "features"), items, top_k_scorer(k), TOPK_SCHEMA, books_per_pass)

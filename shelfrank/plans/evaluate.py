@@ -9,13 +9,14 @@ a large share of rows) and book factors through a broadcast whose size is checke
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.parsing import trimmed
 from shelfrank.functions.ranking import average_precision, dot, ndcg_at, precision_at
 from shelfrank.operators import topk
 from shelfrank.operators.approx import approx_top_k
+from shelfrank.operators.fold_in import fold_in
 from shelfrank.operators.skew import join_bounded, salted_join
 from shelfrank.plans import prepare as P
 from shelfrank.sources import models, store
@@ -257,6 +258,40 @@ def sampled_mean_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_mean_auc(spark, data_dir, sample=2000)
 
 
+# ---------------------------------------------------------------- readers and books without a fit
+
+
+def recommend_cold_readers(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Top ``k`` books for active readers whom the stored model lacks, by vectors that fit their ratings to its books."""
+    model = given_model(spark, data_dir)
+    ratings = P.cleaned_table(spark, data_dir).join(model.users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    store.ensure_checkpoint_dir(spark)
+    readers = fold_in(ratings, model.books).checkpoint()
+    # The list is chosen by float32 scores; its scores are then computed in double.
+    listed = topk.top_k(readers, model.books, k).select("user_id", "book_id")
+    listed = listed.join(readers.select(F.col("id").alias("user_id"), F.col("features").alias("x")), "user_id")
+    listed = join_bounded(listed, model.books.select(F.col("id").alias("book_id"), "features"), ["book_id"])
+    products = F.zip_with("x", "features", lambda a, b: a * b.cast("double"))
+    scored = listed.select("user_id", "book_id", F.aggregate(products, F.lit(0.0), lambda total, p: total + p).alias("score"))
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "book_id"))
+    return scored.select("user_id", position.alias("position"), "book_id", "score")
+
+
+def similar_books(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """For every modelled book the ``k`` books whose factors point most nearly the same way."""
+    found = topk.most_similar(given_model(spark, data_dir).books, k)
+    return found.select(F.col("id").alias("book_id"), "position", "similar_id", "similarity")
+
+
+def popularity_baseline(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Ranking scores of showing every test reader the ``k`` books with the most training readers."""
+    train, test = (P.split_of(spark, data_dir, split) for split in ("train", "test"))
+    readers = train.where(F.col("book_id").isNotNull()).groupBy("book_id").agg(F.count_distinct("user_id").alias("readers"))
+    popular = [row["book_id"] for row in readers.orderBy(F.desc("readers"), "book_id").limit(k).collect()]
+    truth = test.groupBy("user_id").agg(F.collect_set("book_id").alias("truth"))
+    return ranking_scores(truth.withColumn("predicted", F.lit(popular).cast("array<bigint>")), k)
+
+
 # ---------------------------------------------------------------- export
 
 
@@ -285,6 +320,17 @@ def export_top_books(spark: SparkSession, data_dir: str, k: int = K) -> DataFram
 
 _SPLITS = f"splits AS ({P.PREPARED_SPLITS_SQL})"
 
+SIMILAR_BOOKS_SQL = """
+WITH b AS (
+  SELECT book_id, CAST(features AS DOUBLE[]) AS f, sqrt(list_dot_product(CAST(features AS DOUBLE[]), CAST(features AS DOUBLE[]))) AS len
+  FROM book_factors
+), s AS (
+  SELECT a.book_id, b.book_id AS similar_id, round(list_dot_product(a.f, b.f) / (a.len * b.len), 6) AS similarity
+  FROM b a JOIN b ON a.book_id <> b.book_id WHERE a.len > 0 AND b.len > 0
+), r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY similarity DESC, similar_id) AS position FROM s)
+SELECT book_id, CAST(position AS INTEGER) AS position, similar_id, similarity FROM r WHERE position <= 10
+"""
+
 PREDICTED_RATINGS_SQL = f"""
 WITH {_SPLITS}
 SELECT s.user_id, s.book_id, s.rating,
@@ -334,14 +380,14 @@ SELECT user_id, CAST(position AS INTEGER) AS position, book_id, score FROM (
 """
 
 
-def _ranking_scores_sql(split: str, k: int = K, splits_sql: str = P.PREPARED_SPLITS_SQL) -> str:
-    """users, map, precision_at_k and ndcg_at_k of top-k lists against a split's books."""
+def _ranking_scores_sql(split: str, k: int = K, splits_sql: str = P.PREPARED_SPLITS_SQL, recs_sql: str | None = None) -> str:
+    """users, map, precision_at_k and ndcg_at_k of top-k lists (of the stored factors by default) against a split's books."""
     readers = f"""
 SELECT user_id, features FROM user_factors
 WHERE user_id IN (SELECT user_id FROM splits WHERE split = '{split}')"""
     return f"""
 WITH splits AS ({splits_sql}),
-recs AS ({_top_books_sql(readers, "SELECT book_id, features FROM book_factors", k)}),
+recs AS ({recs_sql or _top_books_sql(readers, "SELECT book_id, features FROM book_factors", k)}),
 truth AS (SELECT DISTINCT user_id, book_id FROM splits WHERE split = '{split}' AND book_id IS NOT NULL),
 sizes AS (SELECT user_id, count(*) AS t FROM truth GROUP BY user_id),
 hits AS (
@@ -368,6 +414,14 @@ SELECT count(*) AS users, avg(ap) AS map, avg(p) AS precision_at_{k}, avg(ndcg)
 
 
 RANKING_SCORES_TEST_SQL = _ranking_scores_sql("test")
+POPULARITY_BASELINE_SQL = _ranking_scores_sql(
+    "test",
+    recs_sql="""
+SELECT user_id, position, book_id FROM (SELECT DISTINCT user_id FROM splits WHERE split = 'test'), (
+  SELECT book_id, row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, book_id) AS position
+  FROM splits WHERE split = 'train' AND book_id IS NOT NULL GROUP BY book_id
+) WHERE position <= 10""",
+)
 RANKING_SCORES_VAL_SQL = _ranking_scores_sql("val")
 MAP_SQL = f"SELECT users, map FROM ({RANKING_SCORES_TEST_SQL})"
 PRECISION_AT_10_SQL = f"SELECT users, precision_at_10 FROM ({RANKING_SCORES_TEST_SQL})"

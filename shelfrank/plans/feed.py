@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.parsing import FEED_FIELDS
+from shelfrank.plans import prepare as P
 from shelfrank.sources import store
 from shelfrank.sources.feed import TYPED_COLUMNS, distinct_lines, parse_lines
 from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions, read_table
 
 QUARANTINE_JOB = "feed_quarantine"
 MERGED_JOB = "merged_interactions"
+REFRESHED_JOB = "refreshed_splits"
 
 
 def typed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,13 @@ def merged_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*INTERACTION_COLUMNS)
 
 
+def refreshed_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits of the export before and then after the fed lines are merged, written to one place; returns what is there in the end."""
+    root = store.job_root(spark, REFRESHED_JOB, data_dir)
+    P.replace_splits(read_interactions(spark, data_dir), root)
+    return P.replace_splits(merged_interactions(spark, data_dir), root)
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 
 
@@ -102,3 +111,8 @@ WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.user_id = i.user_id AND n.book_
 UNION ALL
 SELECT user_id, book_id, is_read, rating, is_reviewed FROM newest
 """
+
+REFRESHED_SPLITS_SQL = f"""
+WITH changed AS ({MERGED_INTERACTIONS_SQL}), interactions AS (SELECT * FROM changed)
+SELECT * FROM ({P.PREPARED_SPLITS_SQL})
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.hashing import md5_bucket_sql
 from shelfrank.operators import cleaning, splitting
 from shelfrank.sources import store
-from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions, register_views
+from shelfrank.sources.tables import INTERACTION_COLUMNS, read_interactions
 
 SPLITS_JOB = "splits"
 CLEANED_JOB = "cleaned"
@@ -46,25 +46,6 @@ def cleaned_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_interactions(read_interactions(spark, data_dir)).orderBy(*INTERACTION_COLUMNS)
 
 
-# A question in SQL over the registered interactions: the same cleaned rows, for teams that keep their jobs in SQL.
-ACTIVE_READER_ROWS_QUERY = """
-SELECT user_id, book_id, is_read, rating, is_reviewed
-FROM interactions
-WHERE rating <> 0
-  AND user_id IN (
-    SELECT user_id FROM interactions GROUP BY user_id
-    HAVING count(CASE WHEN rating <> 0 THEN book_id END) > 10
-  )
-ORDER BY user_id, book_id, is_read, rating, is_reviewed
-"""
-
-
-def cleaned_by_reader_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rows ordered by reader, from one SQL query."""
-    register_views(spark, data_dir, ("interactions",))
-    return spark.sql(ACTIVE_READER_ROWS_QUERY)
-
-
 def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows as a written table (computed once per input folder)."""
     root = store.job_root(spark, CLEANED_JOB, data_dir)
@@ -160,6 +141,15 @@ def prepared_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*INTERACTION_COLUMNS, "split")
 
 
+def replace_splits(interactions: DataFrame, root: str) -> DataFrame:
+    """Clean and split an export and put the result in place of earlier splits under ``root``; returns the rows read back.
+    Nothing but ``interactions`` goes into it."""
+    spark = interactions.sparkSession
+    rows = splitting.sample_and_split(cleaning.clean_interactions(interactions), 100)
+    store.write_version(rows.select(*INTERACTION_COLUMNS, "split"), spark, root, ["split"])
+    return store.read_latest(spark, root).select(*INTERACTION_COLUMNS, "split")
+
+
 def prepared_sample_sizes(spark: SparkSession, data_dir: str, sizes=splitting.SIZES) -> DataFrame:
     """Write every data size (each its own committed dataset) and return them with ``pct``.
 

@@ -18,6 +18,7 @@ TABLES = (
     "book_id_map",
     "interaction_feed",
     "rating_events",
+    "shelf_times",
     "user_factors",
     "book_factors",
     "tuning_trials",

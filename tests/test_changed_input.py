@@ -9,7 +9,7 @@ from shelfrank.sources import store
 def test_splits_follow_a_changed_export(spark, sf0001, tmp_path):
     folder = tmp_path / "ratings"
     folder.mkdir()
-    shutil.copy(f"{sf0001}/interactions.parquet", folder / "interactions.parquet")
+    shutil.copyfile(f"{sf0001}/interactions.parquet", folder / "interactions.parquet")
     before = prepare.prepared_splits(spark, str(folder)).count()
     root = store.job_root(spark, "splits", str(folder))
     assert store.job_root(spark, "splits", str(folder)) == root

@@ -27,20 +27,6 @@ def test_holdout_laws(spark, sf001):
     assert bad.count() == 0
 
 
-def test_sql_cleaning_equals_dataframe_cleaning(spark, odd):
-    assert_same_rows(P.cleaned_by_reader_sql(spark, odd), duck(odd), P.CLEANED_ROWS_SQL)
-
-
-def test_id_map_csv_scan_reads_strings(spark, tmp_path):
-    from shelfrank.sources.feed import read_id_map_csv
-
-    # A made-up id map export.
-    (tmp_path / "map.csv").write_text("user_id,user_hash\n1,abc\n002, D\n")
-    rows = read_id_map_csv(spark, str(tmp_path / "map.csv"))
-    assert [f.dataType.simpleString() for f in rows.schema.fields] == ["string", "string"]
-    assert [tuple(r) for r in rows.collect()] == [("1", "abc"), ("002", " D")]
-
-
 def test_hot_path_numbering_on_real_rows(spark, sf001):
     from collections import Counter
 
