@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of a template are
 hashed and joined with those of the benchmark items. Where windows of one item match at one alignment, the
-placeholder values are compared: an item's value must stand for the same document value each time. Enough
-consistent windows make a leak.
+placeholder values are compared: an item's value should stand for the same document value each time. Enough different windows of an
+item make a leak if they are consistent, or if they are half of the item: equal values of an item may differ in a copy.
 
 Short items, and those of little else than placeholders, have no window that tells them from other texts. They are
 found where all their words stand in a row, unchanged but for case and punctuation.
@@ -28,6 +28,8 @@ WINDOW = 8
 MIN_LITERALS = 4
 # A leak has this many matching windows, and this share of the item's windows.
 MIN_WINDOWS, MIN_SHARE = 3, 0.3
+# From this share on, values need not be consistent.
+SURE_SHARE = 0.5
 # The filter of benchmark windows has at most 2^26 bits.
 FILTER_BITS = 26
 # Units of measurement that stand behind a number.
@@ -168,25 +170,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found.join(item, ["window", "n_words"])
         .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(
-            F.count_distinct("item_at").alias("n_windows"),
+            F.collect_set("item_at").alias("places"),  # at most the windows of one item
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),  # at most the slots of one item
         )
     )
     values = F.transform("pairs", lambda p: p.item_slots)
     consistent = F.size(F.array_distinct(values)) == F.size("pairs")
     return (
-        aligned.filter(consistent)
-        .groupBy("doc_id", "item_id")
-        .agg(F.sum("n_windows").alias("n_windows"), F.bool_or(F.exists("pairs", lambda p: p.item_slots != p.slots)).alias("changed"))
-        .join(sizes, "item_id")
-        .withColumn("share", F.least(F.lit(1.0), F.col("n_windows") / F.col("n_item")))
+        aligned.join(sizes, "item_id")
+        .filter(consistent | (F.size("places") >= SURE_SHARE * F.col("n_item")))
+        .groupBy("doc_id", "item_id", "n_item")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_windows"),
+            F.bool_or(F.exists("pairs", lambda p: p.item_slots != p.slots)).alias("changed"),
+        )
+        .withColumn("share", F.col("n_windows") / F.col("n_item"))
         .filter((F.col("n_windows") >= F.least(F.lit(MIN_WINDOWS), "n_item")) & (F.col("share") >= MIN_SHARE))
         .select("doc_id", "item_id", "n_windows", "share", "changed")
     )
 
 
 def remove_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Rows of ``docs`` in which no benchmark item was found, with all their columns."""
+    """Rows of ``docs`` in which no benchmark item was found, with all their columns. Rows without doc_id stay."""
     leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaking")).distinct()
     return docs.join(leaking, docs["doc_id"] == leaking["_leaking"], "left_anti")
 

@@ -101,27 +101,30 @@ def _rewrite(texts: pd.Series, windows: pd.Series) -> pd.DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with repeated passages cut from ``text``, and the
-    column n_removed_lines. Every row stays; a text can become empty.
+    column n_removed_lines, which replaces one of that name. Every row stays; a text can become empty.
 
     Missing and empty texts stay as they are. Texts of fewer than three lines have no
     window and stay whole. Repeated rows are one document: none is a later copy of the other.
     """
+    columns = [c for c in docs.columns if c not in ("text", "n_removed_lines")]
     text = F.col("text").cast("string")
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", text))
-    windows = keyed.select(F.col("doc_id").cast("long"), F.col("_row_key").alias("row_key"), text.alias("text")).mapInArrow(
+    others = F.struct(*(F.col(f"`{c}`") for c in columns)).alias("others")
+    keyed = docs.select(others, text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"))
+    windows = keyed.select(F.col("others.doc_id").cast("long").alias("doc_id"), "row_key", "text").mapInArrow(
         _windows, "window long, doc_id long, row_key long, line int"
     )
     in_order = Window.partitionBy("window").orderBy("doc_id", "row_key", "line")
     later = (
         windows.withColumn("occurrence", F.rank().over(in_order))
         .filter("occurrence > 1")
-        .groupBy(F.col("row_key").alias("_row_key"))
-        .agg(F.collect_set("line").alias("_windows"))
+        .groupBy("row_key")
+        .agg(F.collect_set("line").alias("windows"))
     )
-    found = F.col("_windows").isNotNull()
-    done = keyed.join(later, "_row_key", "left").withColumn("_new", _rewrite(F.when(found, text), F.col("_windows")))
-    columns = [F.when(found, F.col("_new.text")).otherwise(text).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return done.select(*columns, F.col("_new.n_removed").alias("n_removed_lines"))
+    found = F.col("windows").isNotNull()
+    done = keyed.join(later, "row_key", "left").withColumn("new", _rewrite(F.when(found, F.col("text")), F.col("windows")))
+    new_text = F.when(found, F.col("new.text")).otherwise(F.col("text")).alias("text")
+    in_place = [new_text if c == "text" else F.col(f"others.`{c}`") for c in docs.columns if c != "n_removed_lines"]
+    return done.select(*in_place, F.col("new.n_removed").alias("n_removed_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -247,9 +247,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Rows of ``docs`` that the quality verdict keeps, with all their columns."""
-    rejected = judge_quality(docs, labels).filter("not kept").select(F.col("row_key").alias("_row_key")).distinct()
-    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id"), F.col("text").cast("string")))
-    return keyed.join(rejected, "_row_key", "left_anti").drop("_row_key")
+    rejected = judge_quality(docs, labels).filter("not kept").select("row_key").distinct()
+    keyed = docs.select(F.struct("*").alias("document"), F.xxhash64(F.col("doc_id"), F.col("text").cast("string")).alias("row_key"))
+    return keyed.join(rejected, "row_key", "left_anti").select("document.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

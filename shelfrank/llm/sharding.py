@@ -17,9 +17,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.operators.skew import join_bounded
 from shelfrank.sources.store import ensure_checkpoint_dir, shared_dir
 
 SHARD_BYTES = 8 << 20
+# A task writes this many shards on average, however many there are.
+SHARDS_PER_TASK = 8
 HASH_BITS = 64
 # Directory bits beyond those that evenly filled shards would need.
 SPARE_BITS = 4
@@ -121,10 +124,9 @@ def write_shards(docs: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) ->
     dealt = (
         rows.withColumn("depth", F.explode(F.array(*map(F.lit, depths))))
         .withColumn("shard", F.substring(bits, F.lit(1), F.col("depth")))
-        .join(F.broadcast(shards), ["depth", "shard"])
-        .select("doc_id", "text", F.concat(F.lit("b"), "shard").alias("shard"))
     )
-    dealt.repartition("shard").write.partitionBy("shard").json(path, compression="gzip")
+    dealt = join_bounded(dealt, shards, ["depth", "shard"]).select("doc_id", "text", F.concat(F.lit("b"), "shard").alias("shard"))
+    dealt.repartition(math.ceil(max(1, shards.count()) / SHARDS_PER_TASK), "shard").write.partitionBy("shard").json(path, compression="gzip")
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -135,7 +137,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
         F.expr("substring(shard, 2)").alias("shard"),
     )
     sizes = lines.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
-    return lines.join(F.broadcast(sizes), "shard").select("doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")
+    return join_bounded(lines, sizes, ["shard"]).select("doc_id", "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

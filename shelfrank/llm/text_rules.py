@@ -3,8 +3,8 @@
 The counts catch short and repetitive texts. Beyond them, two histograms of each text are compared with references of
 its language: how often each class of character occurs, and how often the language's most common words
 do. The measure is the Jensen-Shannon distance. References are summed over all texts; short texts
-are not compared, since their histograms say little. How far is too far also follows from the texts: the
-limits are quantiles of the distances within each language.
+are not compared, since their histograms say little. How far is too far follows from trusted texts where there are some: the
+limits are high quantiles of their distances within each language, so good text passes whatever its share.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm import words
@@ -28,8 +28,9 @@ SYMBOLS = "#*$%&|<>"
 COMMON_WORDS, MIN_SHARE = 30, 0.002
 # Guards: characters and words that a text needs before its histograms are compared.
 MIN_CHARACTERS, MIN_COMPARED_WORDS = 200, 50
-# Of a language's texts that pass the counts, those with a distance beyond this quantile are rejected.
-DISTANCE_QUANTILE = 0.95
+# Texts are rejected with a distance beyond this quantile of their language's trusted texts, or without any, of all its texts that
+# pass the counts.
+TRUSTED_QUANTILE, DISTANCE_QUANTILE = 0.995, 0.95
 # Languages with a reference of their own, most texts first; the limit bounds the broadcast references.
 MAX_LANGUAGES = 1000
 
@@ -132,13 +133,15 @@ def _repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def apply_rules(docs: DataFrame) -> DataFrame:
+def apply_rules(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Counts and verdict of every row of ``docs`` (doc_id, text, lang; other columns are ignored).
 
+    ``labels`` (doc_id, quality, toxic) may name trusted texts: those of quality 1 that are not toxic.
+
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, the two distances
     (null where a guard or a missing reference prevents the comparison) and kept. A missing text has no
     words. A missing language is one of its own. Repeated rows return repeated rows. A language with fewer than 20 texts
-    loses none to its distances.
+    and no trusted one loses none to its distances.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(
@@ -193,11 +196,18 @@ def apply_rules(docs: DataFrame) -> DataFrame:
         "base_failed boolean, character_distance double, word_distance double",
     ).checkpoint()  # read twice: for the limits and for the verdict
     distances = ("character_distance", "word_distance")
-    limits = (
-        measured.filter(~F.col("base_failed") & F.coalesce(*distances).isNotNull())
-        .groupBy("lang")
-        .agg(*(F.percentile_approx(c, DISTANCE_QUANTILE).alias(f"{c}_limit") for c in distances))
-    )  # at most MAX_LANGUAGES rows, as other languages have no distances
+    compared = measured.filter(~F.col("base_failed") & F.coalesce(*distances).isNotNull())
+    trusted = F.lit(False)
+    if labels is not None:
+        good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("good_id")).distinct()
+        compared, trusted = compared.join(good, F.col("doc_id") == F.col("good_id"), "left"), F.col("good_id").isNotNull()
+
+    def limit(c: str) -> Column:
+        own = F.percentile_approx(F.when(trusted, F.col(c)), TRUSTED_QUANTILE, 10_000)
+        return F.coalesce(own, F.percentile_approx(c, DISTANCE_QUANTILE)).alias(f"{c}_limit")
+
+    # At most MAX_LANGUAGES rows, as other languages have no distances.
+    limits = compared.groupBy("lang").agg(*map(limit, distances))
     far = [F.coalesce(F.col(c) > F.col(f"{c}_limit"), F.lit(False)) for c in distances]
     kept = ~F.col("base_failed") & ~far[0] & ~far[1]
     return measured.join(F.broadcast(limits), "lang", "left").withColumn("kept", kept).drop("lang", *(f"{c}_limit" for c in distances))
@@ -205,4 +215,5 @@ def apply_rules(docs: DataFrame) -> DataFrame:
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document of the ``documents`` table."""
-    return apply_rules(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return apply_rules(spark.read.parquet(f"{data_dir}/documents.parquet"), labels)

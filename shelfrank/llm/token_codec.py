@@ -13,6 +13,7 @@ import heapq
 import json
 import mmap
 import os
+import pickle
 import re
 import tempfile
 from array import array
@@ -22,6 +23,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -244,13 +246,16 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 def _with_codec(docs: DataFrame, vocabulary: Vocabulary | None, per_batch, schema: str) -> DataFrame:
     """Apply ``per_batch(codec, batch)`` to the Arrow batches of ``docs``."""
-    # Bounded by the vocabulary. A worker keeps the codec, and the words it remembers, from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary or load_vocabulary()))
+    # Bounded by the vocabulary. The codec travels as bytes that hold its code too, so workers need no installed package. A worker
+    # keeps the unpacked codec, and the words it remembers, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast({"packed": cloudpickle.dumps(Codec(vocabulary or load_vocabulary()))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = shared.value
+        codec = kept["codec"] = kept.get("codec") or pickle.loads(kept["packed"])
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                yield per_batch(shared.value, batch.slice(start, ROWS_AT_ONCE))
+                yield per_batch(codec, batch.slice(start, ROWS_AT_ONCE))
 
     return docs.mapInArrow(run, schema)
 
