@@ -261,6 +261,28 @@ def score_against_catalogue(
     return found, passes
 
 
+def unseen_scorer(k: int) -> Scorer:
+    """Per reader: the k best books that are not in its ``seen`` set."""
+
+    def run(users: pa.RecordBatch, catalogue: Catalogue) -> Iterator[pa.RecordBatch]:
+        books, vectors = catalogue[:2]
+        ids, readers, seen = users.column("id").to_numpy(), _vectors(users.column("features")), users.column("seen")
+        for lo, hi in _chunks(len(ids), len(books)):
+            scores = readers[lo:hi] @ vectors.T
+            own = seen.slice(lo, hi - lo)
+            row, book = np.repeat(np.arange(hi - lo), own.value_lengths().to_numpy()), own.flatten().to_numpy()
+            place = np.minimum(np.searchsorted(books, book), len(books) - 1)
+            listed = books[place] == book
+            scores[row[listed], place[listed]] = -np.inf
+            best = _best_rows(scores, min(k, len(books)))
+            n = best.shape[1]
+            columns = [np.repeat(ids[lo:hi], n), np.tile(np.arange(1, n + 1, dtype=np.int32), hi - lo), books[best].ravel(), np.take_along_axis(scores, best, 1).ravel()]
+            found = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["user_id", "position", "book_id", "score"])
+            yield found.filter(pa.array(np.isfinite(columns[3])))
+
+    return run
+
+
 def similar_scorer(k: int) -> Scorer:
     """Per book: the k other books with the highest cosine, rounded to six decimals, equal ones by id."""
 
@@ -295,7 +317,18 @@ def most_similar(books: DataFrame, k: int, books_per_pass: int = BOOKS_PER_PASS)
 
 def top_k(users: DataFrame, items: DataFrame, k: int, books_per_pass: int = BOOKS_PER_PASS) -> DataFrame:
     """Exact top ``k`` books per reader: (user_id, position, book_id, score), best first."""
-    rows, passes = score_against_catalogue(users.select("id", "features"), items, top_k_scorer(k), TOPK_SCHEMA, books_per_pass)
+    return _merged(*score_against_catalogue(users.select("id", "features"), items, top_k_scorer(k), TOPK_SCHEMA, books_per_pass), k)
+
+
+def unseen_top_k(users: DataFrame, items: DataFrame, k: int, books_per_pass: int = BOOKS_PER_PASS) -> DataFrame:
+    """As :func:`top_k`, without the books in each reader's array ``seen``. Readers with fewer than ``k`` books left get
+    those, readers with none get no row."""
+    readers = users.select("id", "features", F.coalesce("seen", F.array().cast("array<bigint>")).alias("seen"))
+    return _merged(*score_against_catalogue(readers, items, unseen_scorer(k), TOPK_SCHEMA, books_per_pass), k)
+
+
+def _merged(rows: DataFrame, passes: int, k: int) -> DataFrame:
+    """The ``k`` best of the lists that several passes over the catalogue gave."""
     if passes == 1:
         return rows
     order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("book_id").asc())
