@@ -17,10 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.parsing import FEED_FIELDS, line_is_valid, split_fields, typed_fields
+from shelfrank.operators.skew import join_bounded
 
 # The functions here run in Python workers; pickle this module by value so
 # workers need not have the package installed.
@@ -61,6 +62,30 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("line") != "").select(split_fields(F.col("line")).alias("_fields")).select(*typed_fields(F.col("_fields")))
 
 
+def _number_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``number``, counted from 1 in every part of a file; the rows of a part follow each other."""
+    before, counted = None, 0
+    for batch in batches:
+        if len(batch):
+            part = batch.column("part").to_numpy()
+            starts = np.flatnonzero(np.append(before is None or part[0] != before, part[1:] != part[:-1]))
+            number = 1 + np.arange(len(part)) - np.repeat([-counted, *starts], np.diff([0, *starts, len(part)]))
+            before, counted = part[-1], int(number[-1])
+            yield batch.append_column("number", pa.array(number))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """(path, line_no, line) of text lines that Spark has read in parts: ``lines`` has ``path``, ``start`` (where the line's part of the
+    file begins) and ``line``, in the order in which they were read."""
+    parts = lines.select("path", "start", "line", F.xxhash64("path", "start").alias("part"))
+    numbered = parts.mapInArrow(_number_parts, "path STRING, start BIGINT, line STRING, part BIGINT, number BIGINT")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy("path", "start").agg(F.max("number").alias("lines"))
+    offsets = sizes.select("path", "start", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"))
+    placed = join_bounded(numbered, offsets, ["path", "start"])
+    return placed.select("path", (F.col("offset") + F.col("number")).cast("int").alias("line_no"), "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line) → typed rows with ``valid``; headers (line 1) and empty
     lines yield nothing. Callers remove redelivered copies first."""

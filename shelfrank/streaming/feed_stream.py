@@ -1,8 +1,8 @@
 """Streaming ingestion of export files as they land.
 
-Files are read whole (one row per file, so every line keeps its line number) from a
-landing folder laid out as ``<landing>/<delivery>/<export path>``; the export path is the
-file's identity, so a file delivered again under another delivery folder is recognised.
+Files land in a folder laid out as ``<landing>/<delivery>/<export path>``; the export path is the
+file's identity, so a file delivered again under another delivery folder is recognised. Large files are
+read in parts, whose lines are then numbered through; a file without any line is not recorded.
 Each micro-batch (``foreachBatch``) types and validates the lines, skips files already
 committed, and writes loaded rows, quarantined lines and its file list into one folder
 that is committed with a marker (:mod:`shelfrank.sources.store`). A batch retried after a
@@ -20,14 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.functions.parsing import FEED_FIELDS
 from shelfrank.sources import store
-from shelfrank.sources.feed import parse_lines
+from shelfrank.sources.feed import numbered_lines, parse_lines
 
 
-def _file_lines(files: DataFrame, landing_name: str) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    name = F.regexp_extract(path, rf"/{re.escape(landing_name)}/[^/]+/(.+)$", 1)
-    exploded = files.select(name.alias("file_name"), F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+def _file_lines(lines: DataFrame, landing_name: str) -> DataFrame:
+    name = F.regexp_extract("path", rf"/{re.escape(landing_name)}/[^/]+/(.+)$", 1)
+    return numbered_lines(lines).select(name.alias("file_name"), "line_no", "line")
 
 
 def _committed(spark: SparkSession, out_root: str, part: str, schema: str) -> DataFrame:
@@ -42,12 +40,12 @@ def committed_files(spark: SparkSession, out_root: str) -> DataFrame:
     return _committed(spark, out_root, "files", "file_name STRING")
 
 
-def _batch_writer(out_root: str):
+def _batch_writer(out_root: str, landing_name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, label = batch.sparkSession, store.batch_label(batch, batch_id)
         if store.batch_committed(spark, f"{out_root}/batches", label):
             return  # committed before a restart; the retried batch changes nothing
-        lines = batch.distinct().join(committed_files(spark, out_root), "file_name", "left_anti")
+        lines = _file_lines(batch, landing_name).distinct().join(committed_files(spark, out_root), "file_name", "left_anti")
         typed = parse_lines(lines).persist()
         version = f"{store.new_version()}-{label}"
         path = store.version_path(f"{out_root}/batches", version)
@@ -68,18 +66,17 @@ def start_feed_ingest(
     files_per_batch: int = 50,
 ) -> StreamingQuery:
     """Start the ingestion stream; with ``availableNow`` it stops when the landed files are done."""
-    files = (
+    lines = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing)
-        .select("value", "_metadata")
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), F.col("value").alias("line"))
     )
     landing_name = landing.rstrip("/").rsplit("/", 1)[-1]
-    lines = _file_lines(files, landing_name)
     return (
-        lines.writeStream.foreachBatch(_batch_writer(out_root))
+        lines.writeStream.foreachBatch(_batch_writer(out_root, landing_name))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -106,6 +106,24 @@ def test_feed_stream_loads_each_file_once(spark):
     assert got == {"exports/2026/01/02/a.csv": (1, 2), "exports/2026/01/03/b.csv": (1, 2)}
 
 
+def test_large_export_files_are_numbered_through(spark, tmp_path):
+    # A made-up export of 300 lines, read in parts of about 200 bytes; every seventh line is broken, some are empty.
+    lines = ["user_id,book_id,is_read,rating,is_reviewed"] + ["" if i % 50 == 0 else f"x{i}" if i % 7 == 0 else f"{i},{i},1,5,0" for i in range(2, 301)]
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for delivery, name in (("d1", "a.csv"), ("d1", "b.csv"), ("d2", "a.csv")):
+        (landing / delivery).mkdir(parents=True, exist_ok=True)
+        (landing / delivery / name).write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200b")
+    feed_stream.start_feed_ingest(spark, str(landing), out, str(tmp_path / "checkpoint")).awaitTermination()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    numbered = list(enumerate(lines, 1))[1:]
+    loaded = sorted((r["file_name"], r["line_no"], r["user_id"]) for r in feed_stream.loaded_rows(spark, out).collect())
+    assert loaded == [(f, i, i) for f in ("a.csv", "b.csv") for i, line in numbered if line and line[0] != "x"]
+    broken = sorted((r["file_name"], r["line_no"], r["line"]) for r in feed_stream.quarantined_lines(spark, out).collect())
+    assert broken == [(f, i, line) for f in ("a.csv", "b.csv") for i, line in numbered if line and line[0] == "x"]
+
+
 @pytest.fixture(params=["UTC", "America/New_York"])
 def time_zone(request, spark):
     before = spark.conf.get("spark.sql.session.timeZone")
