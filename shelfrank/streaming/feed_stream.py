@@ -45,14 +45,14 @@ def _batch_writer(out_root: str, landing_name: str):
         spark, label = batch.sparkSession, store.batch_label(batch, batch_id)
         if store.batch_committed(spark, f"{out_root}/batches", label):
             return  # committed before a restart; the retried batch changes nothing
-        lines = _file_lines(batch, landing_name).distinct().join(committed_files(spark, out_root), "file_name", "left_anti")
-        typed = parse_lines(lines).persist()
+        lines = _file_lines(batch, landing_name).distinct().join(committed_files(spark, out_root), "file_name", "left_anti").persist()
+        typed = parse_lines(lines)
         version = f"{store.new_version()}-{label}"
         path = store.version_path(f"{out_root}/batches", version)
         typed.where(F.col("valid")).select("file_name", "line_no", *FEED_FIELDS).write.parquet(f"{path}/loaded")
         typed.where(~F.col("valid")).select("file_name", "line_no", "line").write.parquet(f"{path}/quarantine")
         lines.select("file_name").distinct().write.parquet(f"{path}/files")
-        typed.unpersist()
+        lines.unpersist()
         store.commit(spark, f"{out_root}/batches", version)
 
     return write
