@@ -27,8 +27,6 @@ from shelfrank.sources.store import ensure_checkpoint_dir
 # Reported kinds, in the order of the reported spans.
 KINDS = ("email", "ip", "card", "phone", "secret")
 CONTEXT_CHARS = 24
-# The trees are fitted on at most this many labelled candidates, drawn by a hash of their text.
-MAX_TRAINING_CANDIDATES = 20_000
 TREES, DEPTH, SEED = 12, 3, 7
 MIN_PRECISION = 0.98
 
@@ -139,7 +137,7 @@ def _tree(node, features: list[Column]) -> Column:
 
 
 def _labelled(found: DataFrame) -> DataFrame:
-    """Features and label of the bounded training sample; ``held_out`` marks a third for calibration."""
+    """Features and label of every candidate whose label is known; ``held_out`` marks a third for calibration."""
     parts = []
     for name, (kind, _) in GENERATORS.items():
         if name == "local_phone":
@@ -151,12 +149,11 @@ def _labelled(found: DataFrame) -> DataFrame:
             one.select(
                 F.lit(kind).alias("kind"),
                 label.cast("double").alias("label"),
-                F.xxhash64("c.match", "c.before").alias("draw"),
+                (F.pmod(F.xxhash64("c.match", "c.before"), F.lit(3)) == 0).alias("held_out"),
                 *(v.alias(k) for k, v in named.items()),
             )
         )
-    sample = reduce(DataFrame.unionByName, parts).orderBy("draw", "kind", "length").limit(MAX_TRAINING_CANDIDATES)
-    return sample.withColumn("held_out", F.pmod("draw", F.lit(3)) == 0)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def fit_selector(found: DataFrame):
@@ -167,15 +164,15 @@ def fit_selector(found: DataFrame):
     never reaches MIN_PRECISION adds no spans.
     """
     names = list(_features(F.lit("email"), F.struct(F.lit("").alias("match"), F.lit("").alias("before"))))
-    sample = VectorAssembler(inputCols=names, outputCol="features").transform(_labelled(found)).select(
+    labelled = VectorAssembler(inputCols=names, outputCol="features").transform(_labelled(found)).select(
         "kind", "label", "held_out", "features"
     ).checkpoint()
-    training = sample.filter("not held_out")
+    training = labelled.filter("not held_out")
     if training.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=SEED).fit(training)
     score = F.floor(vector_to_array("probability")[1] * 100)
-    binned = model.transform(sample.filter("held_out")).groupBy("kind", score.alias("score")).agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
+    binned = model.transform(labelled.filter("held_out")).groupBy("kind", score.alias("score")).agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
     rows = sorted(binned.collect(), key=lambda r: -r.score)
     thresholds = {}
     for kind in KINDS:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.llm import jaccard_join, license_scan, personal_data, sharding, text_rules
 
@@ -78,6 +79,13 @@ def test_links_in_group_span_the_same_components_as_all_pairs():
     assert all(may[i] for i, r in enumerate(root) if root.count(r) > 1)
 
 
+def test_personal_data_is_learned_from_every_labelled_candidate(spark):
+    # Addresses made up for the test.
+    text = F.concat(F.lit("reader"), "id", F.lit("@example.com"))
+    found = spark.range(21_000).select(*(c.alias(name) for name, c in personal_data.candidates(text).items()))
+    assert personal_data._labelled(found).count() == 21_000
+
+
 def test_fixed_patterns_of_personal_data_equal_plain_search(docs):
     digits = lambda m: re.sub("[^0-9]", "", m)
     luhn = lambda d: sum(int(c) if i % 2 == 0 else 2 * int(c) - 9 * (int(c) > 4) for i, c in enumerate(reversed(d))) % 10 == 0
