@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfrank.operators import topk
@@ -97,3 +98,21 @@ def test_short_vectors_are_scanned_only_where_they_can_matter():
             assert np.allclose(scores[row][found[row]], np.sort(scores[row])[::-1][:k], atol=1e-5)
             if not trial % 2 and not trial % 3:
                 assert found[row] == np.lexsort((np.arange(n), -scores[row]))[:k].tolist()
+
+
+def test_short_vectors_are_not_scored_for_lists_without_seen_books():
+    rng = np.random.default_rng(11)
+    books = rng.normal(size=(6000, 4)).astype(np.float32)
+    books[2000:] *= 0.01
+    lengths = topk._lengths(books)
+    longest = np.argsort(-lengths, kind="stable")
+    readers = rng.normal(size=(5, 4)).astype(np.float32)
+    scores = readers @ books[:2000].T
+    # Every reader has its best 20 books.
+    seen = np.argsort(-scores, axis=1)[:, :20]
+    expected = np.argsort(-scores, axis=1)[:, 20:25]
+    # Made-up values that would win if the short vectors were scored.
+    books[2000:] = 1000 * np.sign(readers[0])
+    users = pa.RecordBatch.from_pydict({"id": list(range(5)), "features": readers.tolist(), "seen": seen.tolist()})
+    found = pa.Table.from_batches(topk.unseen_scorer(5)(users, (np.arange(6000), books, longest, lengths[longest]))).to_pylist()
+    assert {(r["user_id"], r["position"]): r["book_id"] for r in found} == {(u, i + 1): expected[u][i] for u in range(5) for i in range(5)}
