@@ -5,9 +5,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from shelfrank.operators import neighbours
 from shelfrank.operators.biases import predicted_by_levels, rating_levels
 from shelfrank.operators.neighbours import linked_books
-from shelfrank.operators.topk import unseen_top_k
+from shelfrank.operators.topk import top_k, unseen_top_k
 from shelfrank.plans import alternatives
 from tests.conftest import assert_same_rows, duck
 
@@ -30,6 +31,15 @@ def test_links_are_the_same_however_long_shelves_are_counted(spark, long_shelf):
     assert sorted(map(tuple, found)) == sorted(plain_links(pairs, 5))
 
 
+def test_books_on_the_same_long_shelves_are_compared_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(neighbours, "top_k", lambda users, books, *a: sizes.append((users.count(), books.count())) or top_k(users, books, *a))
+    pairs = {(u, b) for u in (0, 1) for b in range(200)} | {(2, b) for b in range(150, 200)}
+    found = linked_books(spark.createDataFrame(sorted(pairs), "user_id long, book_id long"), k=5, long_shelf=40).collect()
+    assert sorted(map(tuple, found)) == sorted(plain_links(pairs, 5))
+    assert sizes == [(2, 12)]
+
+
 def test_neighbour_recommendations_equal_their_sql(spark, odd):
     assert_same_rows(alternatives.neighbour_recommendations(spark, odd), duck(odd), alternatives.NEIGHBOUR_RECOMMENDATIONS_SQL)
 
