@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.ranking import dot
 from shelfrank.operators import topk
 from shelfrank.operators.skew import join_bounded
+from shelfrank.sources import store
 
 
 MAX_CLUSTERS = 4096
@@ -36,10 +37,11 @@ def approx_top_k(users: DataFrame, items: DataFrame, k: int = 10, candidates: in
     cents = users.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(km.clusterCenters())], "id BIGINT, features ARRAY<FLOAT>"
     )
-    cand = topk.top_k(cents, items, candidates).select(F.col("user_id").alias("cluster"), "book_id")
-    book_vecs = items.select(F.col("id").alias("book_id"), F.col("features").alias("_bf"))
+    store.ensure_checkpoint_dir(users.sparkSession)
+    cand = topk.top_k_of_few(cents, items, candidates).select(F.col("user_id").alias("cluster"), "book_id").checkpoint()
+    book_vecs = items.select(F.col("id").alias("book_id"), F.col("features").alias("_bf")).join(cand.select("book_id").distinct(), "book_id", "left_semi")
     pairs = assigned.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"), F.col("cluster").cast("bigint"))
-    # At most MAX_CLUSTERS x candidates rows: broadcast, so a large cluster never lands in
+    # At most MAX_CLUSTERS x candidates rows, and as many books: broadcast, so a large cluster never lands in
     # one task.
     scored = join_bounded(pairs.join(F.broadcast(cand), "cluster"), book_vecs, ["book_id"]).select(
         "user_id", "book_id", dot(F.col("_uf"), F.col("_bf")).alias("score")

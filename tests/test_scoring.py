@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfrank.operators import topk
+from shelfrank.operators import approx, topk
 
 
 def _tables(spark, n_users=40, n_books=90, dim=4, seed=3):
@@ -116,3 +116,15 @@ def test_short_vectors_are_not_scored_for_lists_without_seen_books():
     users = pa.RecordBatch.from_pydict({"id": list(range(5)), "features": readers.tolist(), "seen": seen.tolist()})
     found = pa.Table.from_batches(topk.unseen_scorer(5)(users, (np.arange(6000), books, longest, lengths[longest]))).to_pylist()
     assert {(r["user_id"], r["position"]): r["book_id"] for r in found} == {(u, i + 1): expected[u][i] for u in range(5) for i in range(5)}
+
+
+def test_few_readers_have_the_same_lists(spark):
+    _, _, u, b = _tables(spark)
+    assert sorted(map(tuple, topk.top_k_of_few(u, b, 7).collect())) == sorted(map(tuple, topk.top_k(u, b, 7).collect()))
+
+
+def test_approximate_lists_do_not_collect_the_catalogue(spark, monkeypatch):
+    _, _, u, b = _tables(spark)
+    exact = sorted(map(tuple, topk.top_k(u, b, 5).collect()))
+    monkeypatch.delattr(topk, "packed")
+    assert sorted(map(tuple, approx.approx_top_k(u, b, 5, candidates=90).collect())) == exact
