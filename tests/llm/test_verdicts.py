@@ -1,5 +1,6 @@
 """What the text operators report beyond their fixed patterns. All texts are made up for the tests."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -117,5 +118,7 @@ print("package on workers:", docs.mapInArrow(missing, "found boolean").first().f
 print("tokens:", token_codec.token_digests(docs).first().n_tokens)
 """
     root = str(Path(line_dedup.__file__).resolve().parents[2])
-    done = subprocess.run([sys.executable, "-c", script, root], cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    # Workers inherit this variable, which may name the package's folder.
+    env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script, root], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
     assert "package on workers: False" in done.stdout and "tokens: 2" in done.stdout, done.stderr[-2000:]
