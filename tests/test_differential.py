@@ -58,3 +58,12 @@ def test_warp_learns_planted_tastes(spark, blocks):
     readers = u.join(truth, "idx").withColumnRenamed("idx", "id")
     auc = topk.catalogue_auc(readers, v.withColumnRenamed("idx", "id")).agg(F.avg("auc")).first()[0]
     assert auc > 0.75
+
+
+def test_warp_steps_keep_only_the_present_vectors(spark, tmp_path):
+    cells = spark.range(2000).selectExpr("id % 50 AS user_idx", "pmod(xxhash64(id), 40) AS book_idx")
+    readers = spark.range(60).selectExpr("id AS user_idx")
+    users, items = warp.fit(cells, 40, epochs=2, work_dir=str(tmp_path), readers=readers, positives_per_block=300)
+    assert {p.name for p in tmp_path.iterdir()} - {"pairs", "positives"} == {"step=5"}
+    assert sorted(r["idx"] for r in users.collect()) == list(range(60))
+    assert sorted(r["idx"] for r in items.collect()) == list(range(40))
