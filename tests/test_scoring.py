@@ -128,3 +128,17 @@ def test_approximate_lists_do_not_collect_the_catalogue(spark, monkeypatch):
     exact = sorted(map(tuple, topk.top_k(u, b, 5).collect()))
     monkeypatch.delattr(topk, "packed")
     assert sorted(map(tuple, approx.approx_top_k(u, b, 5, candidates=90).collect())) == exact
+
+
+def test_lists_partition_few_of_the_scores(monkeypatch):
+    scores = np.random.default_rng(3).random((6, 20_000)).astype(np.float32)
+    scores[1] = 0.5
+    scores[2] = np.round(scores[2], 2)
+    expected = [topk._best_positions(row, 10) for row in scores]
+    sizes = []
+    for name in ("partition", "argpartition"):
+        real = getattr(np, name)
+        monkeypatch.setattr(np, name, lambda a, *args, real=real, **kwargs: sizes.append(a.size) or real(a, *args, **kwargs))
+    assert np.array_equal(topk._best_rows(scores, 10), expected)
+    # Two rows have many equal scores and are taken one by one.
+    assert sum(sizes) < 2 * scores.shape[1] + scores.size / 10
